@@ -2,7 +2,6 @@
 
 from cabmetrics.functions.trip_columns import (
     day_name,
-    epoch_micros,
     epoch_seconds,
     is_rush_hour,
     is_weekend,
@@ -16,7 +15,6 @@ from cabmetrics.functions.trip_columns import (
 
 __all__ = [
     "day_name",
-    "epoch_micros",
     "epoch_seconds",
     "is_rush_hour",
     "is_weekend",

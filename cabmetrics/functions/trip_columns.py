@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
-_MICROS_PER_SECOND = 1_000_000
 
 # Full English weekday names for Spark's dayofweek numbering, 1 = Sunday.
 WEEKDAY_NAMES = {
@@ -42,17 +41,14 @@ def whole_int(c: Column | str) -> Column:
     return F.when(~F.isnan(x.cast("double")) & in_range & if_whole, x.cast("int"))
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp."""
-    return F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts)
-    )
-
-
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since the NTZ epoch, the fraction truncated (floored)."""
-    m = epoch_micros(ts)
-    return (m - F.pmod(m, F.lit(_MICROS_PER_SECOND))) / F.lit(_MICROS_PER_SECOND)
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp.
+
+    For ``TIMESTAMP_NTZ`` input Spark reads the wall-clock digits as they are,
+    so the value never depends on the session time zone; the fraction of a
+    second is dropped.
+    """
+    return F.unix_timestamp(_col(ts))
 
 
 def trip_duration_seconds(start: Column | str, end: Column | str) -> Column:

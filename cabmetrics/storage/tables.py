@@ -39,6 +39,9 @@ def write_partitioned(
     obs = Observation("write")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode).format(fmt).option("maxRecordsPerFile", 5_000_000)
+    if mode == "overwrite":
+        # Replace the whole location, not only the partitions being written.
+        writer = writer.option("partitionOverwriteMode", "static")
     if by:
         writer = writer.partitionBy(*([by] if isinstance(by, str) else by))
     writer.save(path)
@@ -59,7 +62,9 @@ def _table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> bool:
+def register_table(
+    spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT, partitioned: bool = True
+) -> bool:
     """Name the table stored at ``path`` in the catalog, unless the name exists.
 
     Partition folders are made known to the catalog, so a partitioned table
@@ -68,22 +73,19 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT
     if _table_exists(spark, name):
         return False
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
-    _recover(spark, name)
-    return True
-
-
-def _recover(spark: SparkSession, name: str) -> None:
-    if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "# Partition Information").count():
+    if partitioned:
         spark.catalog.recoverPartitions(name)
+    return True
 
 
-def _repoint(spark: SparkSession, name: str, path: str, fmt: str) -> None:
+def _repoint(spark: SparkSession, name: str, path: str, fmt: str, partitioned: bool) -> None:
     """Point ``name`` at ``path``; files of the previous location are kept."""
     if _table_exists(spark, name):
         # The catalog entry is external, so dropping it leaves its files.
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    _recover(spark, name)
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,7 @@ def publish_table(
     check = reconcile_write(spark, written, version_path, fmt)
     if not check.matches:
         raise WriteMismatch(check)
-    _repoint(spark, name, version_path, fmt)
+    _repoint(spark, name, version_path, fmt, partitioned=bool(by))
     return check
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.functions import epoch_micros
+from cabmetrics.functions import epoch_seconds
 from cabmetrics.operators.cleaning import clean_trips, curate
 from cabmetrics.operators.quality import audit_rules, rule_counts, verdict_rows
 from cabmetrics.schema import CURATED_COLUMNS, PARTITION_COLUMN
@@ -92,7 +92,7 @@ def zone_demand_stream(raw: DataFrame, zones: DataFrame, result_path: str, check
 
 def event_time(ts: str) -> F.Column:
     """A zone-less wall-clock time as an instant with the same digits in UTC."""
-    return F.timestamp_micros(epoch_micros(ts))
+    return F.timestamp_seconds(epoch_seconds(ts))
 
 
 def wall_clock(instant: F.Column) -> F.Column:
