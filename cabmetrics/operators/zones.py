@@ -71,3 +71,32 @@ def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
             (F.col("fare_sum") / F.col("trip_count")).alias("avg_fare"),
         )
     )
+
+
+def daily_zone_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, fare revenue and share of the day's trips per pickup date and zone.
+
+    Aggregated to one row per (date, zone) before the lookup join; the
+    day's total comes from a window over those aggregated rows, at most one
+    row per zone in each day's window partition.
+    """
+    per_cell = trips.groupBy(F.to_date("pickup_ts").alias("pickup_date"), "pickup_zone_id").agg(
+        F.count(F.lit(1)).alias("trip_count"), F.sum("fare_amount").alias("total_fare")
+    )
+    lookup = zones.select(
+        F.col("location_id").alias("pickup_zone_id"), "borough", "zone_name"
+    ).dropDuplicates(["pickup_zone_id"])
+    day = Window.partitionBy("pickup_date")
+    return (
+        per_cell.join(lookup, "pickup_zone_id", "left")
+        .select(
+            "pickup_date",
+            F.col("pickup_zone_id").cast("int").alias("pickup_zone_id"),
+            "borough",
+            "zone_name",
+            "trip_count",
+            "total_fare",
+            (F.col("trip_count") / F.sum("trip_count").over(day)).alias("share_of_day"),
+        )
+        .orderBy("pickup_date", "pickup_zone_id")
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabmetrics.operators import distributions, reports, sampling, zones
-from cabmetrics.plans.common import curated_trips
+from cabmetrics.operators.arrivals import late_arrival_report as arrival_delays
+from cabmetrics.plans.common import conformed_trips, curated_trips
 from cabmetrics.plans.common import zones as zone_lookup
 
 HISTOGRAM_COLUMNS = ["fare_amount", "trip_distance", "trip_duration_minutes"]
@@ -118,3 +119,13 @@ def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One percent of the curated trips."""
     rows = curated_trips(spark, data_dir).select("trip_id", "pickup_hour", "trip_distance", "fare_amount")
     return sampling.sample_fraction(rows, fraction=0.01, seed=42)
+
+
+def daily_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, fare revenue and share of the day per pickup date and named zone."""
+    return zones.daily_zone_demand(curated_trips(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: late rows and arrival delays, to size streaming lateness bounds."""
+    return arrival_delays(conformed_trips(spark, data_dir, keep=("source_file", "received_at")))
