@@ -104,10 +104,12 @@ def _moments(df: DataFrame, cols: list[str]) -> dict[str, dict]:
             F.stddev_samp(x).alias(f"sd_{i}"),
             F.min(x).alias(f"min_{i}"),
             F.max(x).alias(f"max_{i}"),
+            F.max(F.when(~F.isnan(x), x)).alias(f"fmax_{i}"),
         ]
     row = df.agg(*aggs).first()
     return {
-        c: {k: row[f"{k}_{i}"] for k in ("count", "nan", "mean", "sd", "min", "max")}
+        c: {k: row[f"{k}_{i}"] for k in ("count", "nan", "mean", "sd", "min", "max", "fmax")}
+        | {"fmin": row[f"min_{i}"]}
         for i, c in enumerate(cols)
     }
 
@@ -183,62 +185,89 @@ def exact_quantiles(
     probs=SUMMARY_PROBS,
     buckets: int = 4096,
     max_rounds: int = 200,
+    moments: dict | None = None,
 ) -> dict[tuple[str, float], float | None]:
     """Exact discrete quantiles of several columns, computed on the cluster.
 
     For each (column, p) the answer is the smallest value v with at least
-    ``p * count`` non-null values <= v (NaN above every number).  Each round
-    scans once and counts the values inside every still-open interval in
-    ``buckets`` equal-width buckets, keeping per-bucket min and max; the
-    bucket holding the wanted rank becomes the next interval.  Only bucket
-    counts (a few thousand rows) reach the driver, never the values.
+    ``p * count`` non-null values <= v (NaN above every number).  A quantile
+    sketch first brackets each wanted rank between two values.  Each round
+    then scans once, counting per open interval the values below it and the
+    values inside it in ``buckets`` equal-width buckets (with per-bucket min
+    and max); the bucket holding the wanted rank becomes the next interval,
+    or the side of the interval holding it when the sketch missed.  Only
+    bucket counts (a few thousand rows) reach the driver, never the values,
+    and the answer is exact whatever the sketch's error.
     """
-    vals = long_values(df, cols, "k").filter(F.col("v").isNotNull())
-    stats = {
-        r["k"]: r
-        for r in vals.groupBy("k")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.isnan("v")).alias("nan_n"),
-            F.min(F.when(~F.isnan("v"), F.col("v"))).alias("lo"),
-            F.max(F.when(~F.isnan("v"), F.col("v"))).alias("hi"),
-        )
-        .collect()
-    }
+    moments = _moments(df, cols) if moments is None else moments
     result: dict[tuple[str, float], float | None] = {}
-    # Open searches: (column, p) -> [rank, lo, hi, count below lo]
+    # Open searches: (column, p) -> [rank, lo, hi]
     open_: dict[tuple[str, float], list] = {}
+    seeds = []
     for c in cols:
-        s = stats.get(c)
+        m = moments[c]
+        n, finite_n = m["count"], m["count"] - m["nan"]
         for p in probs:
-            if s is None or s["n"] == 0:
+            if n == 0:
                 result[(c, p)] = None
                 continue
-            r = _rank(p, s["n"])
-            if r > s["n"] - s["nan_n"]:
+            r = _rank(p, n)
+            if r > finite_n:
                 result[(c, p)] = float("nan")
-            elif s["lo"] == s["hi"]:
-                result[(c, p)] = s["lo"]
-            else:
-                open_[(c, p)] = [r, s["lo"], s["hi"], 0]
+                continue
+            lo, hi = _finite_range(df, c, m)
+            if lo == hi:
+                result[(c, p)] = lo
+                continue
+            open_[(c, p)] = [r, lo, hi]
+            seeds.append((c, p, r / finite_n))
+    if seeds:
+        # One sketch per column, asked for a narrow band around every wanted rank.
+        eps = 2.0 / QUANTILE_ACCURACY
+        per_col: dict[str, list] = {}
+        for c, p, q in seeds:
+            per_col.setdefault(c, []).append((p, max(0.0, q - eps), min(1.0, q + eps)))
+        aggs = []
+        for i, (c, bands) in enumerate(per_col.items()):
+            x = F.col(c).cast("double")
+            points = [b for _, lo, hi in bands for b in (lo, hi)]
+            aggs.append(F.percentile_approx(F.when(~F.isnan(x), x), points, QUANTILE_ACCURACY).alias(f"b{i}"))
+        row = df.agg(*aggs).first()
+        for i, (c, bands) in enumerate(per_col.items()):
+            got = row[f"b{i}"]
+            for j, (p, _lo, _hi) in enumerate(bands):
+                open_[(c, p)][1:] = [got[2 * j], got[2 * j + 1]]
+    vals = long_values(df, cols, "k").filter(F.col("v").isNotNull() & ~F.isnan("v"))
     for _ in range(max_rounds):
         if not open_:
             break
         intervals = sorted({(c, st[1], st[2]) for (c, _p), st in open_.items()})
         ids = {iv: j for j, iv in enumerate(intervals)}
         v = F.col("v")
-        tagged = []
+        by_column: dict[str, list] = {}
         for (c, lo, hi), j in ids.items():
             lo_l, hi_l = F.lit(lo), F.lit(hi)
-            span = hi_l / 2 - lo_l / 2
-            b = F.least(
-                F.lit(buckets - 1), F.floor((v / 2 - lo_l / 2) / span * F.lit(float(buckets)))
-            ).cast("int")
-            tagged.append(
-                F.when((F.col("k") == c) & (v >= lo_l) & (v <= hi_l), F.struct(F.lit(j).alias("j"), b.alias("b")))
+            if hi > lo:
+                span = hi_l / 2 - lo_l / 2
+                b = F.least(
+                    F.lit(buckets - 1), F.floor((v / 2 - lo_l / 2) / span * F.lit(float(buckets)))
+                ).cast("int")
+            else:
+                b = F.lit(0)
+            by_column.setdefault(c, []).append(
+                F.when(v < lo_l, F.struct(F.lit(j).alias("j"), F.lit(-1).alias("b"))).when(
+                    v <= hi_l, F.struct(F.lit(j).alias("j"), b.alias("b"))
+                )
             )
+        # Each value is tested only against the intervals of its own column.
+        tags = None
+        for c, exprs in by_column.items():
+            arr = F.array_compact(F.array(*exprs))
+            tags = F.when(F.col("k") == c, arr) if tags is None else tags.when(F.col("k") == c, arr)
+        tagged = [tags]
         counts = (
-            vals.select(F.explode(F.array_compact(F.array(*tagged))).alias("t"), "v")
+            vals.filter(F.col("k").isin(*by_column))
+            .select(F.explode(tagged[0]).alias("t"), "v")
             .groupBy("t.j", "t.b")
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
             .collect()
@@ -246,28 +275,41 @@ def exact_quantiles(
         by_interval: dict[int, list] = {}
         for row in counts:
             by_interval.setdefault(row["j"], []).append(row)
-        for key, st in list(open_.items()):
-            r, lo, hi, below = st
+        for key, (r, lo, hi) in list(open_.items()):
             rows = sorted(by_interval.get(ids[(key[0], lo, hi)], []), key=lambda x: x["b"])
+            below = sum(x["n"] for x in rows if x["b"] == -1)
+            col_lo, col_hi = _finite_range(df, key[0], moments[key[0]])
+            if r <= below:
+                open_[key] = [r, col_lo, lo]
+                continue
             cum = below
             for row in rows:
+                if row["b"] == -1:
+                    continue
                 if cum + row["n"] >= r:
                     if row["mn"] == row["mx"]:
                         result[key] = row["mn"]
                         del open_[key]
                     else:
-                        open_[key] = [r, row["mn"], row["mx"], cum]
+                        open_[key] = [r, row["mn"], row["mx"]]
                     break
                 cum += row["n"]
+            else:
+                open_[key] = [r, hi, col_hi]
     if open_:
         raise RuntimeError("exact quantile search did not converge")
     return result
 
 
+def _finite_range(df: DataFrame, c: str, m: dict) -> tuple[float, float]:
+    """Least and greatest non-NaN value of a column, from its moments."""
+    return m["fmin"], m["fmax"]
+
+
 def summary_stats_exact(df: DataFrame, cols: list[str], probs=SUMMARY_PROBS) -> DataFrame:
     """As :func:`summary_stats`, with exact (non-interpolated) quartiles."""
     moments = _moments(df, cols)
-    return _summary_frame(df, cols, moments, exact_quantiles(df, cols, probs), probs)
+    return _summary_frame(df, cols, moments, exact_quantiles(df, cols, probs, moments=moments), probs)
 
 
 def group_percentiles(df: DataFrame, key: str, col: str, probs=(0.5, 0.9)) -> DataFrame:
