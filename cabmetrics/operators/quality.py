@@ -107,23 +107,29 @@ def retention_report(trips: DataFrame) -> DataFrame:
     )
 
 
-def audit_and_retention(trips: DataFrame, rules: list[QualityRule] | None = None):
-    """Quality verdicts and retention from one shared scan of the raw rows.
+def audit_metrics(rules: list[QualityRule] | None = None) -> list[Column]:
+    """Aggregate expressions of a full audit: row count, kept rows, issues per rule.
 
-    Returns ``(verdicts, retention)`` as two small frames built from a single
-    one-row aggregate, so an ingest reads its raw input once for both.
+    They can be computed by ``agg`` or observed (``DataFrame.observe``) while
+    the rows flow into a write, so auditing costs no extra pass.
     """
     rules = audit_rules() if rules is None else rules
-    counts = trips.agg(
+    return [
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(keep_condition()).alias("cleaned_rows"),
-        *rule_counts(trips, rules),
+        *[F.count_if(r.violation).alias(_issue_column(i)) for i, r in enumerate(rules)],
+    ]
+
+
+def audit_frames(spark, counts: dict, rules: list[QualityRule] | None = None):
+    """Verdicts and retention frames from the values of :func:`audit_metrics`."""
+    rules = audit_rules() if rules is None else rules
+    names = ["total_rows", "cleaned_rows", *[_issue_column(i) for i in range(len(rules))]]
+    one = spark.createDataFrame(
+        [tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names)
     )
-    row = counts.first()
-    spark = trips.sparkSession
-    counts_df = spark.createDataFrame([row], counts.schema)
-    verdicts = verdict_rows(counts_df, rules)
-    retention = counts_df.select(
+    verdicts = verdict_rows(one, rules)
+    retention = one.select(
         F.col("total_rows").alias("original_rows"),
         "cleaned_rows",
         (F.col("total_rows") - F.col("cleaned_rows")).alias("removed_rows"),
@@ -134,6 +140,12 @@ def audit_and_retention(trips: DataFrame, rules: list[QualityRule] | None = None
     return verdicts, retention
 
 
+def audit_and_retention(trips: DataFrame, rules: list[QualityRule] | None = None):
+    """Quality verdicts and retention from one aggregate over the raw rows."""
+    row = trips.agg(*audit_metrics(rules)).first()
+    return audit_frames(trips.sparkSession, row.asDict(), rules)
+
+
 def file_quality_report(trips: DataFrame, file_col: str = "source_file") -> DataFrame:
     """The audit per delivered file, to find a bad delivery and hold it back.
 

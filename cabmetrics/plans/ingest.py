@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cabmetrics.operators import quality
 from cabmetrics.operators.cleaning import curate
@@ -55,13 +55,17 @@ def ingest(
 ) -> IngestResult:
     """Audit ``trips`` (conformed rows), clean and enrich them, and publish.
 
-    The verdicts never stop the run; only a mismatch between written and
-    stored rows does.  Each run writes a fresh folder under ``table_root``.
+    The audit is observed on the raw rows as they stream into the write, so
+    the raw input is read once for audit, retention and write together.  The
+    verdicts never stop the run; only a mismatch between written and stored
+    rows does.  Each run writes a fresh folder under ``table_root``.
     """
-    verdicts, kept = quality.audit_and_retention(trips)
-    curated = curate(trips).select(*columns)
+    audit = Observation(f"audit_{uuid.uuid4().hex[:8]}")
+    observed = trips.observe(audit, *quality.audit_metrics())
+    curated = curate(observed).select(*columns)
     location = f"{table_root.rstrip('/')}/{uuid.uuid4().hex}"
     check = publish_table(spark, curated, table_name, location)
+    verdicts, kept = quality.audit_frames(spark, audit.get)
     table = read_table_name(spark, table_name).select(*columns)
     return IngestResult(table, verdicts, kept, check, location, source)
 
