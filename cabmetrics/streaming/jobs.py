@@ -16,7 +16,7 @@ from cabmetrics.operators.cleaning import clean_trips, curate
 from cabmetrics.operators.quality import audit_rules, rule_counts, verdict_rows
 from cabmetrics.schema import CURATED_COLUMNS, PARTITION_COLUMN
 from cabmetrics.sources.feed import conform_trips
-from cabmetrics.streaming.sinks import SnapshotSink, read_snapshot, run_to_end
+from cabmetrics.streaming.sinks import SnapshotSink, read_snapshot, run_to_end, start_with
 
 
 
@@ -52,8 +52,7 @@ def trips_per_hour_stream(raw: DataFrame, result_path: str, checkpoint: str):
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "trip_count", "total_fare"
     )
     sink = SnapshotSink(result_path)
-    writer = out.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return run_to_end(writer)
+    return start_with(out, sink, "complete", checkpoint)
 
 
 def quality_stream(raw: DataFrame, result_path: str, checkpoint: str):
@@ -62,8 +61,7 @@ def quality_stream(raw: DataFrame, result_path: str, checkpoint: str):
     rules = audit_rules()
     counts = trips.agg(F.count(F.lit(1)).alias("total_rows"), *rule_counts(trips, rules))
     sink = SnapshotSink(result_path, transform=lambda df: verdict_rows(df, rules))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return run_to_end(writer)
+    return start_with(counts, sink, "complete", checkpoint)
 
 
 def zone_demand_stream(raw: DataFrame, zones: DataFrame, result_path: str, checkpoint: str):
@@ -86,8 +84,7 @@ def zone_demand_stream(raw: DataFrame, zones: DataFrame, result_path: str, check
         )
 
     sink = SnapshotSink(result_path, transform=name_zones)
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return run_to_end(writer)
+    return start_with(agg, sink, "complete", checkpoint)
 
 
 def event_time(ts: str) -> F.Column:
@@ -123,8 +120,7 @@ def revenue_with_watermark_stream(
         "trip_count",
     )
     sink = SnapshotSink(result_path, key=["window_start"])
-    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return run_to_end(writer)
+    return start_with(out, sink, "update", checkpoint)
 
 
 def read_result(spark: SparkSession, result_path: str, schema: str) -> DataFrame:

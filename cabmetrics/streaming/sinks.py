@@ -57,6 +57,15 @@ class SnapshotSink:
         self.transform = transform
         self.key = key
 
+    def prepare(self, spark: SparkSession, schema) -> None:
+        """Store an empty snapshot before the first batch, if none exists yet.
+
+        Readers (and the keyed merge of the first batch) then always find a
+        snapshot, even before any data has arrived.
+        """
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("ignore").parquet(_snapshot_path(self.path, -1))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         out = self.transform(batch) if self.transform else batch
@@ -68,6 +77,16 @@ class SnapshotSink:
         out.write.mode("overwrite").parquet(_snapshot_path(self.path, batch_id))
 
 
+def start_with(out: DataFrame, sink: SnapshotSink, output_mode: str, checkpoint: str, timeout_s: float | None = None):
+    """Run ``out`` into ``sink`` until every available input is processed."""
+    spark = out.sparkSession
+    sample = out.limit(0)
+    schema = sink.transform(sample).schema if sink.transform else out.schema
+    sink.prepare(spark, schema)
+    writer = out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return run_to_end(writer, timeout_s)
+
+
 def run_to_end(writer, timeout_s: float | None = None):
     """Start a ``DataStreamWriter`` with an available-now trigger and wait for it."""
     query = writer.trigger(availableNow=True).start()
