@@ -36,13 +36,21 @@ def _open(c: str, bounds: tuple[float, float]):
     return (F.col(c) > bounds[0]) & (F.col(c) < bounds[1])
 
 
-def fare_model_features(curated: DataFrame) -> DataFrame:
-    """Trim outliers (open bounds, NaN fails) and add weekend, rush-hour and speed."""
-    trimmed = curated.filter(
+def trim_outliers(curated: DataFrame) -> DataFrame:
+    """Keep trips with fare in (0, 100), distance in (0, 50) and 1-120 minutes, bounds open.
+
+    NaN fails every bound.  Written as column-to-literal comparisons so the
+    bounds on stored columns reach the Parquet scan.
+    """
+    return curated.filter(
         _open("fare_amount", MODEL_FARE)
         & _open("trip_distance", MODEL_DISTANCE)
         & _open("trip_duration_minutes", MODEL_MINUTES)
     )
+
+
+def add_model_features(trimmed: DataFrame) -> DataFrame:
+    """The modelling columns plus weekend and rush-hour flags and the speed."""
     return trimmed.select(
         "trip_id",
         "trip_distance",
@@ -59,6 +67,11 @@ def fare_model_features(curated: DataFrame) -> DataFrame:
     )
 
 
+def fare_model_features(curated: DataFrame) -> DataFrame:
+    """The fare-modelling table: trimmed curated trips with the model features."""
+    return add_model_features(trim_outliers(curated))
+
+
 def assembler(features: list[str] = FEATURES) -> VectorAssembler:
     """Packs the features into one vector; a null feature is an error."""
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
@@ -74,6 +87,11 @@ def fit_scaling(df: DataFrame, features: list[str] = FEATURES) -> PipelineModel:
     return Pipeline(stages=[assembler(features), scaler()]).fit(df)
 
 
+def scale_features(train: DataFrame, df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """Assemble ``df``'s features and divide by deviations measured on ``train``."""
+    return fit_scaling(train, features).transform(df)
+
+
 def scaled_features(df: DataFrame, features: list[str] = FEATURES, keep=("trip_id",)) -> DataFrame:
     """``keep`` columns plus ``s_<feature>`` = feature / its sample deviation (0 if none)."""
     model = fit_scaling(df, features)
@@ -86,9 +104,12 @@ def scaled_features(df: DataFrame, features: list[str] = FEATURES, keep=("trip_i
 __all__ = [
     "LABEL",
     "MODEL_COLUMNS",
+    "add_model_features",
     "assembler",
     "fare_model_features",
     "fit_scaling",
+    "scale_features",
     "scaled_features",
     "scaler",
+    "trim_outliers",
 ]

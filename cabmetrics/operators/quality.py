@@ -87,6 +87,35 @@ def quality_report(trips: DataFrame, rules: list[QualityRule] | None = None) ->
     return verdict_rows(counts, rules)
 
 
+def _rule(name: str) -> QualityRule:
+    return next(r for r in audit_rules() if r.name == name)
+
+
+def check_null_times(trips: DataFrame) -> DataFrame:
+    """Verdict: rows missing either timestamp; passes only at zero."""
+    return quality_report(trips, [_rule("Null pickup/dropoff times")])
+
+
+def check_duration(trips: DataFrame) -> DataFrame:
+    """Verdict: drop-off not after pickup, or more than a day later; passes below 1%."""
+    return quality_report(trips, [_rule("Invalid trip duration")])
+
+
+def check_passengers(trips: DataFrame) -> DataFrame:
+    """Verdict: fewer than 1 or more than 10 passengers; passes below 5%."""
+    return quality_report(trips, [_rule("Invalid passenger count")])
+
+
+def check_distance(trips: DataFrame) -> DataFrame:
+    """Verdict: distance zero or below; passes below 1%."""
+    return quality_report(trips, [_rule("Negative trip distance")])
+
+
+def check_fare(trips: DataFrame) -> DataFrame:
+    """Verdict: fare below 0 or above 1,000; passes below 1%."""
+    return quality_report(trips, [_rule("Invalid fare amount")])
+
+
 def retention_report(trips: DataFrame) -> DataFrame:
     """Rows before and after cleaning, in one scan.
 

@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from cabmetrics.functions import day_name
 
 
+def dataset_shape(df: DataFrame) -> DataFrame:
+    """Row count and column count of any stage."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"), F.lit(len(df.columns)).cast("int").alias("column_count"))
+
+
+def time_coverage(df: DataFrame, ts: str = "pickup_ts") -> DataFrame:
+    """Earliest and latest value of ``ts``."""
+    return df.agg(F.min(ts).alias("first_pickup"), F.max(ts).alias("last_pickup"))
+
+
 def dataset_profile(trips: DataFrame, ts: str = "pickup_ts") -> DataFrame:
     """Row count, column count and the earliest and latest value of ``ts``."""
     return trips.agg(

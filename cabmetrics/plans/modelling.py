@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.models import fare
+from cabmetrics.models import diagnostics, fare
 from cabmetrics.models.features import fare_model_features as build_features
 from cabmetrics.models.features import scaled_features
-from cabmetrics.operators import distributions, sampling
+from cabmetrics.operators import sampling
 from cabmetrics.plans.common import curated_trips
 from cabmetrics.schema import LABEL
 from cabmetrics.session import fresh_path, work_path
@@ -66,21 +66,12 @@ def score_trips_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1% sample of actual and predicted fares, with the actual fares' extent."""
-    scored = scored_with_saved_model(spark, data_dir).select(
-        "trip_id", F.col(LABEL).alias("actual"), "prediction"
-    )
-    # The sample is taken once and stored, so its rows and their extent agree.
-    kept = sampling.sample_fraction(scored, 0.01, seed=SPLIT_SEED).checkpoint()
-    lo = kept.select(F.min("actual")).scalar()
-    hi = kept.select(F.max("actual")).scalar()
-    return kept.select("trip_id", "actual", "prediction", lo.alias("actual_min"), hi.alias("actual_max"))
+    return diagnostics.predicted_vs_actual(scored_with_saved_model(spark, data_dir), 0.01, seed=SPLIT_SEED)
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bin distribution of the linear model's residuals over every modelling row."""
-    scored = scored_with_saved_model(spark, data_dir)
-    values = scored.select((F.col(LABEL) - F.col("prediction")).alias("v"))
-    return distributions.histogram_of_values(values, 50, key=None)
+    return diagnostics.residual_histogram(scored_with_saved_model(spark, data_dir), 50)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
