@@ -92,12 +92,20 @@ def _qname(p: float) -> str:
     return f"q{int(round(p * 100))}"
 
 
+# Sketch percentiles asked for in the same pass as the moments: every
+# 1/GRID of the non-NaN values, so any wanted rank is within half a step.
+GRID = 200
+GRID_POINTS = [i / GRID for i in range(GRID + 1)]
+
+
 def _moments(df: DataFrame, cols: list[str]) -> dict[str, dict]:
-    """One aggregate: count, NaN count, mean, sample deviation, min and max per column."""
+    """One aggregate per column: count, NaN count, mean, sample deviation, min,
+    max, and a quantile sketch of the non-NaN values read at a fine grid."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [
+            F.percentile_approx(F.when(~F.isnan(x), x), GRID_POINTS, QUANTILE_ACCURACY).alias(f"grid_{i}"),
             F.count(x).alias(f"count_{i}"),
             F.count_if(F.isnan(x)).alias(f"nan_{i}"),
             F.avg(x).alias(f"mean_{i}"),
@@ -108,7 +116,7 @@ def _moments(df: DataFrame, cols: list[str]) -> dict[str, dict]:
         ]
     row = df.agg(*aggs).first()
     return {
-        c: {k: row[f"{k}_{i}"] for k in ("count", "nan", "mean", "sd", "min", "max", "fmax")}
+        c: {k: row[f"{k}_{i}"] for k in ("count", "nan", "mean", "sd", "min", "max", "fmax", "grid")}
         | {"fmin": row[f"min_{i}"]}
         for i, c in enumerate(cols)
     }
@@ -130,43 +138,39 @@ def _summary_frame(df: DataFrame, cols: list[str], moments, quantiles, probs) ->
     return df.sparkSession.createDataFrame(rows, schema)
 
 
+def _grid_position(p: float, m: dict) -> float | None:
+    """Position of rank ``p * count`` on the non-NaN grid, or None if it is a NaN rank."""
+    n, finite_n = m["count"], m["count"] - m["nan"]
+    if _rank(p, n) > finite_n:
+        return None
+    return min(1.0, p * n / finite_n) * GRID
+
+
 def approx_quantiles(df: DataFrame, cols: list[str], probs, moments) -> dict:
-    """Approximate discrete quantiles (NaN above every number) from one sketch pass.
+    """Approximate discrete quantiles (NaN above every number) from the moments pass.
 
-    The sketch runs over the non-NaN values; a wanted rank that falls among
-    the NaNs yields NaN, and other ranks are rescaled to the non-NaN count.
+    The sketch covers the non-NaN values; a wanted rank among the NaNs
+    yields NaN, others are rescaled to the non-NaN count and read at the
+    nearest grid point (rank error at most half a grid step plus the
+    sketch's ``count / accuracy``).
     """
     result: dict = {}
-    aggs, wanted = [], []
-    for i, c in enumerate(cols):
-        n, nan_n = moments[c]["count"], moments[c]["nan"]
-        finite_n = n - nan_n
-        adj = []
+    for c in cols:
+        m = moments[c]
         for p in probs:
-            if n == 0:
+            if m["count"] == 0:
                 result[(c, p)] = None
-            elif _rank(p, n) > finite_n:
-                result[(c, p)] = float("nan")
-            else:
-                adj.append((p, min(1.0, p * n / finite_n)))
-        if adj:
-            x = F.col(c).cast("double")
-            finite = F.when(~F.isnan(x), x)
-            aggs.append(F.percentile_approx(finite, [a for _, a in adj], QUANTILE_ACCURACY).alias(f"q_{i}"))
-            wanted.append((i, c, adj))
-    if aggs:
-        row = df.agg(*aggs).first()
-        for i, c, adj in wanted:
-            for j, (p, _) in enumerate(adj):
-                result[(c, p)] = row[f"q_{i}"][j]
+                continue
+            pos = _grid_position(p, m)
+            result[(c, p)] = float("nan") if pos is None else m["grid"][int(round(pos))]
     return result
 
 
 def summary_stats(df: DataFrame, cols: list[str], probs=SUMMARY_PROBS) -> DataFrame:
     """Count, mean, sample deviation, min, approximate quartiles and max per column.
 
-    Two aggregates over the rows (moments, then one quantile sketch per
-    column); only their one-row results reach the driver.  NaN sorts above
+    One aggregate over the rows computes every statistic, the quartiles
+    read from a quantile sketch; only its one-row result reaches the driver.  NaN sorts above
     every number, so a column holding NaN has NaN mean, deviation and max;
     nulls are skipped.  Returns one row per column.
     """
@@ -221,71 +225,64 @@ def exact_quantiles(
                 continue
             open_[(c, p)] = [r, lo, hi]
             seeds.append((c, p, r / finite_n))
-    if seeds:
-        # One sketch per column, asked for a narrow band around every wanted rank.
-        eps = 2.0 / QUANTILE_ACCURACY
-        per_col: dict[str, list] = {}
-        for c, p, q in seeds:
-            per_col.setdefault(c, []).append((p, max(0.0, q - eps), min(1.0, q + eps)))
-        aggs = []
-        for i, (c, bands) in enumerate(per_col.items()):
-            x = F.col(c).cast("double")
-            points = [b for _, lo, hi in bands for b in (lo, hi)]
-            aggs.append(F.percentile_approx(F.when(~F.isnan(x), x), points, QUANTILE_ACCURACY).alias(f"b{i}"))
-        row = df.agg(*aggs).first()
-        for i, (c, bands) in enumerate(per_col.items()):
-            got = row[f"b{i}"]
-            for j, (p, _lo, _hi) in enumerate(bands):
-                open_[(c, p)][1:] = [got[2 * j], got[2 * j + 1]]
+    for c, p, _q in seeds:
+        # Bracket the wanted rank between the grid points one step either side.
+        pos = _grid_position(p, moments[c])
+        grid = moments[c]["grid"]
+        lo_i, hi_i = max(0, math.floor(pos) - 1), min(GRID, math.ceil(pos) + 1)
+        open_[(c, p)][1:] = [grid[lo_i], grid[hi_i]]
     vals = long_values(df, cols, "k").filter(F.col("v").isNotNull() & ~F.isnan("v"))
+    v = F.col("v")
     for _ in range(max_rounds):
         if not open_:
             break
-        intervals = sorted({(c, st[1], st[2]) for (c, _p), st in open_.items()})
-        ids = {iv: j for j, iv in enumerate(intervals)}
-        v = F.col("v")
-        by_column: dict[str, list] = {}
-        for (c, lo, hi), j in ids.items():
-            lo_l, hi_l = F.lit(lo), F.lit(hi)
-            if hi > lo:
-                span = hi_l / 2 - lo_l / 2
-                b = F.least(
-                    F.lit(buckets - 1), F.floor((v / 2 - lo_l / 2) / span * F.lit(float(buckets)))
-                ).cast("int")
-            else:
-                b = F.lit(0)
-            by_column.setdefault(c, []).append(
-                F.when(v < lo_l, F.struct(F.lit(j).alias("j"), F.lit(-1).alias("b"))).when(
-                    v <= hi_l, F.struct(F.lit(j).alias("j"), b.alias("b"))
-                )
-            )
-        # Each value is tested only against the intervals of its own column.
-        tags = None
-        for c, exprs in by_column.items():
-            arr = F.array_compact(F.array(*exprs))
-            tags = F.when(F.col("k") == c, arr) if tags is None else tags.when(F.col("k") == c, arr)
-        tagged = [tags]
+        # Per column, the open intervals merged into disjoint sorted ones.  A
+        # value falls in exactly one segment: the gap before interval i
+        # (segment 2i), interval i (2i + 1), or the gap after the last.
+        merged: dict[str, list[list[float]]] = {}
+        for (c, _p), (_r, lo, hi) in open_.items():
+            merged.setdefault(c, []).append([lo, hi])
+        for c, ivs in merged.items():
+            ivs.sort()
+            out = [ivs[0]]
+            for lo, hi in ivs[1:]:
+                if lo <= out[-1][1]:
+                    out[-1][1] = max(out[-1][1], hi)
+                else:
+                    out.append([lo, hi])
+            merged[c] = out
+        # Built as SQL text: one expression per round instead of thousands
+        # of small expression objects.
+        seg_sql, bucket_sql = ["CASE"], ["CASE"]
+        for c, ivs in merged.items():
+            c_seg, c_bucket = ["CASE"], ["CASE"]
+            for i, (lo, hi) in enumerate(ivs):
+                lo_s, hi_s = _sql_double(lo), _sql_double(hi)
+                c_seg.append(f"WHEN v < {lo_s} THEN {2 * i} WHEN v <= {hi_s} THEN {2 * i + 1}")
+                if hi > lo:
+                    c_bucket.append(
+                        f"WHEN v >= {lo_s} AND v <= {hi_s} THEN least({buckets - 1}, "
+                        f"CAST(floor((v / 2 - {lo_s} / 2) / ({hi_s} / 2 - {lo_s} / 2) * {buckets}) AS INT))"
+                    )
+            c_seg.append(f"ELSE {2 * len(ivs)} END")
+            c_bucket = c_bucket + ["ELSE 0 END"] if len(c_bucket) > 1 else ["0"]
+            key = "'" + c.replace("'", "''") + "'"
+            seg_sql.append(f"WHEN k = {key} THEN {' '.join(c_seg)}")
+            bucket_sql.append(f"WHEN k = {key} THEN {' '.join(c_bucket)}")
+        seg = F.expr(" ".join(seg_sql) + " END")
+        bucket = F.expr(" ".join(bucket_sql) + " END")
         counts = (
-            vals.filter(F.col("k").isin(*by_column))
-            .select(F.explode(tagged[0]).alias("t"), "v")
-            .groupBy("t.j", "t.b")
+            vals.filter(F.col("k").isin(*merged))
+            .groupBy("k", seg.cast("int").alias("seg"), bucket.cast("int").alias("b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
             .collect()
         )
-        by_interval: dict[int, list] = {}
+        cells: dict[str, list] = {}
         for row in counts:
-            by_interval.setdefault(row["j"], []).append(row)
-        for key, (r, lo, hi) in list(open_.items()):
-            rows = sorted(by_interval.get(ids[(key[0], lo, hi)], []), key=lambda x: x["b"])
-            below = sum(x["n"] for x in rows if x["b"] == -1)
-            col_lo, col_hi = _finite_range(df, key[0], moments[key[0]])
-            if r <= below:
-                open_[key] = [r, col_lo, lo]
-                continue
-            cum = below
-            for row in rows:
-                if row["b"] == -1:
-                    continue
+            cells.setdefault(row["k"], []).append(row)
+        for key, (r, _lo, _hi) in list(open_.items()):
+            cum = 0
+            for row in sorted(cells.get(key[0], []), key=lambda x: (x["seg"], x["b"])):
                 if cum + row["n"] >= r:
                     if row["mn"] == row["mx"]:
                         result[key] = row["mn"]
@@ -295,12 +292,17 @@ def exact_quantiles(
                     break
                 cum += row["n"]
             else:
-                open_[key] = [r, hi, col_hi]
+                raise RuntimeError("rank beyond the counted values")
     if open_:
         raise RuntimeError("exact quantile search did not converge")
     return result
 
 
+def _sql_double(x: float) -> str:
+    """A double literal in Spark SQL that reads back as exactly ``x``."""
+    return f"CAST('{x!r}' AS DOUBLE)"
+
+
 def _finite_range(df: DataFrame, c: str, m: dict) -> tuple[float, float]:
     """Least and greatest non-NaN value of a column, from its moments."""
     return m["fmin"], m["fmax"]
