@@ -70,7 +70,7 @@ def run_analysis(spark: SparkSession, curated: DataFrame, out_root: str, with_mo
                 test,
                 [(fare.LINEAR, fare.linear_pipeline()), (fare.FOREST, fare.forest_pipeline())],
                 model_root=work_path(spark, "models"),
-                run_table=work_path(spark, "runs"),
+                run_table=work_path(spark, "run_log"),
             )
             outputs.append(("models", *_store(comparison, out_root, "model_comparison")))
     finally:

@@ -12,6 +12,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cabmetrics.operators import quality
 from cabmetrics.operators.cleaning import curate
@@ -21,6 +22,7 @@ from cabmetrics.plans.common import (
     conformed_trips,
     feed_path,
     lines,
+    raw_feed,
 )
 from cabmetrics.schema import CURATED_COLUMNS, DERIVED_COLUMNS, TRIP_COLUMNS
 from cabmetrics.session import fresh_path, work_path
@@ -148,14 +150,15 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows that cleaning removes, with reasons; also stored as a table.
 
-    The quarantine table keeps every raw column so rows can be inspected and
-    replayed; the returned frame is that stored table's key columns and
-    reasons.
+    The quarantine table keeps every raw column exactly as delivered (so a
+    row can be inspected and replayed through ingest) plus its reasons; the
+    returned frame is that stored table's key columns and reasons.
     """
-    trips = conformed_trips(spark, data_dir, keep=("source_file", "received_at", "airport_fee"))
-    bad = quality.quarantine_bad_rows(trips)
+    raw = raw_feed(spark, data_dir)
+    as_delivered = F.struct(*[F.col(c) for c in raw.columns]).alias("raw")
+    bad = quality.quarantine_bad_rows(conform_trips(raw, keep=(as_delivered,)))
     location = fresh_path(spark, "tables", "quarantined_trips")
-    publish_table(spark, bad, "quarantined_trips", location, by=None)
+    publish_table(spark, bad.select("raw.*", "reasons"), "quarantined_trips", location, by=None)
     return read_table_name(spark, "quarantined_trips").select(
         "trip_id", "source_file", "received_at", "reasons"
     )

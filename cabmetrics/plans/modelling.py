@@ -96,7 +96,7 @@ def train_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         test,
         [(fare.LINEAR, fare.linear_pipeline()), (fare.FOREST, fare.forest_pipeline())],
         model_root=work_path(spark, "models"),
-        run_table=work_path(spark, "runs"),
+        run_table=work_path(spark, "run_log"),
     )
 
 

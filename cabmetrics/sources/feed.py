@@ -15,13 +15,14 @@ def read_trip_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(path)
 
 
-def conform_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def conform_trips(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Rename and cast raw feed rows to ``trip_id`` plus the declared 18 columns.
 
     Integer columns take the whole-number value and become null for null, NaN,
     fractional or out-of-range input; doubles keep their values, NaN included;
     timestamps keep their wall-clock values and text is kept as written.
-    ``keep`` names extra raw columns (such as ``source_file``) to carry along.
+    ``keep`` names extra raw columns (such as ``source_file``), or gives
+    column expressions over the raw rows, to carry along.
     """
     feed_name = {v: k for k, v in FEED_RENAMES.items()}
     cols = [F.col("trip_id").cast("long").alias("trip_id")]
@@ -31,5 +32,5 @@ def conform_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             cols.append(whole_int(src).alias(name))
         else:
             cols.append(src.cast(dtype).alias(name))
-    cols += [F.col(k) for k in keep]
+    cols += [F.col(k) if isinstance(k, str) else k for k in keep]
     return raw.select(*cols)

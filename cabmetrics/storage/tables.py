@@ -78,6 +78,14 @@ def register_table(
     return True
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location the catalog gives for ``name``, or None if absent."""
+    if not _table_exists(spark, name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def _repoint(spark: SparkSession, name: str, path: str, fmt: str, partitioned: bool) -> None:
     """Point ``name`` at ``path``; files of the previous location are kept."""
     if _table_exists(spark, name):
@@ -145,6 +153,18 @@ def publish_table(
     return check
 
 
+def _write_union(
+    spark: SparkSession, df: DataFrame, previous_path: str | None, new_path: str, fmt: str
+) -> int:
+    """Write ``df`` with the union of its and the previous columns; return rows written."""
+    out = df
+    if previous_path is not None:
+        old_schema = read_table_path(spark, previous_path, fmt).schema
+        # Old columns first in their order, new ones after; missing ones null.
+        out = spark.createDataFrame([], old_schema).unionByName(df, allowMissingColumns=True)
+    return write_partitioned(out, new_path, by=None, fmt=fmt, mode="errorifexists")
+
+
 def write_evolving_schema(
     spark: SparkSession, df: DataFrame, previous_path: str | None, new_path: str, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:
@@ -154,17 +174,28 @@ def write_evolving_schema(
     The old folder is left untouched, so a failed write never harms it.
     Returns the stored table read back.
     """
-    out = df
-    if previous_path is not None:
-        old_schema = read_table_path(spark, previous_path, fmt).schema
-        empty_old = spark.createDataFrame([], old_schema)
-        out = empty_old.unionByName(df, allowMissingColumns=True)
-        # Columns come first in the old order, new ones after.
-        out = out.select(*[F.col(f.name) for f in out.schema.fields])
-    out.write.mode("errorifexists").format(fmt).save(new_path)
+    _write_union(spark, df, previous_path, new_path, fmt)
     return read_table_path(spark, new_path, fmt)
 
 
+def evolve_table(
+    spark: SparkSession, name: str, df: DataFrame, new_path: str, fmt: str = DEFAULT_FORMAT
+) -> DataFrame:
+    """Replace the rows of table ``name`` with ``df``, keeping the union of columns.
+
+    The new version goes to the fresh folder ``new_path``; the name moves to
+    it only after its row count checks out, so a failed replacement leaves
+    the previous version readable under the name.
+    """
+    previous = table_location(spark, name)
+    written = _write_union(spark, df, previous, new_path, fmt)
+    check = reconcile_write(spark, written, new_path, fmt)
+    if not check.matches:
+        raise WriteMismatch(check)
+    _repoint(spark, name, new_path, fmt, partitioned=False)
+    return read_table_name(spark, name)
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame with ``schema``."""
     return spark.createDataFrame([], schema)

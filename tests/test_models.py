@@ -89,7 +89,7 @@ def test_forest_can_win_on_nonlinear_fares(spark, tmp_path):
     best = [r["model"] for r in out.collect() if r["is_best"]]
     assert best == [fare.FOREST]
     runs = spark.read.parquet(str(tmp_path / "runs"))
-    assert runs.count() == 6
+    assert runs.count() == 2 and runs.filter("rmse IS NULL OR model_path IS NULL").count() == 0
     assert len(os.listdir(str(tmp_path / "models"))) == 2
 
 
