@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state exactly.
+"""SQL statements of the queries whose result SQL can state exactly.
 
 Each ``sql/<query>.sql`` file holds the body of one query; the shared
 ``sql/curated_trips.sql`` defines the conformed, enriched and curated rows
@@ -19,8 +19,8 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql(name: str) -> str:
-    """The complete reference statement of query ``name``."""
+def query_sql(name: str) -> str:
+    """The complete SQL statement of query ``name``."""
     body = _read(name).strip()
     base = _read(BASE).strip()
     # A body that adds its own expressions starts with a comma and continues
@@ -29,5 +29,5 @@ def reference_sql(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
-    return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != BASE}
+    """Every query that has an SQL statement, by name."""
+    return {p.stem: query_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != BASE}

@@ -35,8 +35,10 @@ def test_streams_survive_a_restart_and_match_the_batch_result(spark, tmp_path):
     land(spark, landing, 0, batches[0])
     land(spark, landing, 1, batches[1])
 
+    def raw():
+        return trip_stream(spark, landing, max_files_per_trigger=1)
+
     def run_all():
-        raw = lambda: trip_stream(spark, landing, max_files_per_trigger=1)
         jobs.ingest_stream(raw(), str(tmp_path / "curated"), str(tmp_path / "ck_ingest"))
         jobs.quality_stream(raw(), str(tmp_path / "quality"), str(tmp_path / "ck_quality"))
         jobs.trips_per_hour_stream(raw(), str(tmp_path / "hourly"), str(tmp_path / "ck_hourly"))
