@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabmetrics.operators.distributions import histogram_of_values
 from cabmetrics.operators.sampling import sample_fraction
 from cabmetrics.schema import LABEL
+from cabmetrics.session import checkpoint_root
 
 
 def predicted_vs_actual(scored: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -17,6 +18,7 @@ def predicted_vs_actual(scored: DataFrame, fraction: float = 0.01, seed: int = 4
     folder), so its rows and the extent computed over them agree even if a
     task is recomputed; the extent is a scalar subquery over that sample.
     """
+    checkpoint_root(scored.sparkSession)
     pairs = scored.select("trip_id", F.col(LABEL).alias("actual"), "prediction")
     kept = sample_fraction(pairs, fraction, seed).checkpoint()
     lo = kept.select(F.min("actual")).scalar()

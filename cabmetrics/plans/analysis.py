@@ -21,7 +21,7 @@ from cabmetrics.operators import distributions, reports, sampling
 from cabmetrics.plans.common import CURATED_TABLE, feed_path
 from cabmetrics.plans.ingest import ingest_csv_drops, ingest_parquet_feed, materialize_csv_drops
 from cabmetrics.plans.reports import HISTOGRAM_COLUMNS, SUMMARY_COLUMNS
-from cabmetrics.session import work_path
+from cabmetrics.session import checkpoint_root, work_path
 from cabmetrics.storage.tables import read_table_name
 
 SUMMARY_SCHEMA = "step string, output string, rows bigint, location string"
@@ -60,6 +60,7 @@ def run_analysis(spark: SparkSession, curated: DataFrame, out_root: str, with_mo
         for name, frame in frames.items():
             outputs.append(("analysis", *_store(frame, out_root, name)))
         if with_models:
+            checkpoint_root(spark)
             rows = fare_model_features(trips)
             labelled = sampling.label_split(rows, (0.8, 0.2), 42).checkpoint()
             train = labelled.filter(F.col("split") == "train").drop("split")

@@ -11,7 +11,7 @@ from cabmetrics.models.features import scaled_features
 from cabmetrics.operators import sampling
 from cabmetrics.plans.common import curated_trips
 from cabmetrics.schema import LABEL
-from cabmetrics.session import fresh_path, work_path
+from cabmetrics.session import checkpoint_root, fresh_path, work_path
 
 SPLIT_SEED = 42
 
@@ -87,6 +87,7 @@ def train_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     is saved, both under the shared work folder.
     """
     # The labelled split is stored once so both models see the same rows.
+    checkpoint_root(spark)
     labelled = sampling.label_split(model_rows(spark, data_dir), (0.8, 0.2), SPLIT_SEED).checkpoint()
     train = labelled.filter(F.col("split") == "train").drop("split")
     test = labelled.filter(F.col("split") == "test").drop("split")
