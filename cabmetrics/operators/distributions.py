@@ -46,40 +46,47 @@ def histogram_of_values(values: DataFrame, bins: int = HISTOGRAM_BINS, key: str
 
     Null and NaN values are skipped.  The range is [min, max], widened by 0.5
     each way when constant.  Every bin is emitted, empty ones with ``n = 0``.
+    Two passes: one aggregate finds each series' range (one small row per
+    series comes back), then one partial aggregate counts values per bin.
     """
     if key is None:
         # A single series: give it a constant key so every step is keyed.
         out = histogram_of_values(values.withColumn("series", F.lit(0)), bins, "series")
         return out.drop("series")
-    keys = [key]
+    spark = values.sparkSession
     usable = values.filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = (
-        usable.groupBy(*keys)
-        .agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
-        .select(
-            *keys,
-            F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
-            F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
-        )
-    )
-    # One stats row per key (a handful of columns), so broadcasting is bounded.
-    small = F.broadcast(stats)
-    joined = usable.join(small, keys)
-    counts = joined.groupBy(*keys, bin_index(F.col("v"), F.col("lo"), F.col("hi"), bins).alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
+    ranges = {}
+    for r in usable.groupBy(key).agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect():
+        lo, hi = r["lo"], r["hi"]
+        ranges[r[key]] = (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
+    key_type = values.schema[key].dataType.simpleString()
+    edges = spark.createDataFrame(
+        [(k, lo, hi) for k, (lo, hi) in ranges.items()], f"{key} {key_type}, lo double, hi double"
     )
-    all_bins = stats.select(*keys, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    if not ranges:
+        return edges.select(
+            key, F.lit(0).alias("bin"), F.lit(0.0).alias("bin_lo"), F.lit(0.0).alias("bin_hi"),
+            F.lit(0).cast("long").alias("n"),
+        ).limit(0)
+    v = F.col("v")
+    bin_of = None
+    for k, (lo, hi) in ranges.items():
+        b = bin_index(v, F.lit(lo), F.lit(hi), bins)
+        mine = F.col(key) == F.lit(k)
+        bin_of = F.when(mine, b) if bin_of is None else bin_of.when(mine, b)
+    counts = usable.groupBy(key, bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    all_bins = edges.select(key, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return (
-        all_bins.join(counts, [*keys, "bin"], "left")
+        all_bins.join(counts, [key, "bin"], "left")
         .select(
-            *keys,
+            key,
             F.col("bin").cast("int").alias("bin"),
             (F.col("lo") + F.col("bin") * w).alias("bin_lo"),
             (F.col("lo") + (F.col("bin") + 1) * w).alias("bin_hi"),
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
         )
-        .orderBy(*keys, "bin")
+        .orderBy(key, "bin")
     )
 
 
