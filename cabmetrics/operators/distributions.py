@@ -68,13 +68,14 @@ def histogram_of_values(values: DataFrame, bins: int = HISTOGRAM_BINS, key: str
             key, F.lit(0).alias("bin"), F.lit(0.0).alias("bin_lo"), F.lit(0.0).alias("bin_hi"),
             F.lit(0).cast("long").alias("n"),
         ).limit(0)
-    v = F.col("v")
-    bin_of = None
+    lo_of, hi_of = None, None
     for k, (lo, hi) in ranges.items():
-        b = bin_index(v, F.lit(lo), F.lit(hi), bins)
         mine = F.col(key) == F.lit(k)
-        bin_of = F.when(mine, b) if bin_of is None else bin_of.when(mine, b)
-    counts = usable.groupBy(key, bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        lo_of = F.when(mine, F.lit(lo)) if lo_of is None else lo_of.when(mine, F.lit(lo))
+        hi_of = F.when(mine, F.lit(hi)) if hi_of is None else hi_of.when(mine, F.lit(hi))
+    with_range = usable.withColumns({"lo": lo_of, "hi": hi_of})
+    bin_of = bin_index(F.col("v"), F.col("lo"), F.col("hi"), bins)
+    counts = with_range.groupBy(key, bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     all_bins = edges.select(key, "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return (
