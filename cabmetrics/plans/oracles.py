@@ -13,6 +13,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 BASE = "curated_trips"
+# Shared expressions used by other statements, not queries themselves.
+PARTS = {BASE, "linear_fit"}
 
 
 def _read(name: str) -> str:
@@ -20,9 +22,16 @@ def _read(name: str) -> str:
 
 
 def query_sql(name: str) -> str:
-    """The complete SQL statement of query ``name``."""
+    """The complete SQL statement of query ``name``.
+
+    A body whose first line is ``-- with: <part>`` continues the WITH list
+    with the expressions of ``sql/<part>.sql`` first.
+    """
     body = _read(name).strip()
     base = _read(BASE).strip()
+    first, _, rest = body.partition("\n")
+    if first.startswith("-- with:"):
+        body = _read(first.split(":", 1)[1].strip()).strip() + "\n" + rest
     # A body that adds its own expressions starts with a comma and continues
     # the WITH list; otherwise it is the final SELECT.
     return f"WITH {base}\n{body}"
@@ -30,4 +39,8 @@ def query_sql(name: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Every query that has an SQL statement, by name."""
-    return {p.stem: query_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != BASE}
+    return {
+        p.stem: query_sql(p.stem)
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if p.stem not in PARTS
+    }
