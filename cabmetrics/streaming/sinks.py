@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,19 @@ class SnapshotSink:
         self.transform = transform
         self.key = key
 
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The snapshot of the batch before ``batch_id``.
+
+        Micro-batch ids are consecutive and a batch is only recorded as done
+        after its sink call returned, so that snapshot is complete; reading it
+        by its own path keeps each batch's cost independent of how many
+        batches came before.
+        """
+        try:
+            return spark.read.parquet(_snapshot_path(self.path, batch_id - 1))
+        except AnalysisException:
+            return read_snapshot(spark, self.path, before=batch_id)
+
     def prepare(self, spark: SparkSession, schema) -> None:
         """Store an empty snapshot before the first batch, if none exists yet.
 
@@ -70,7 +84,7 @@ class SnapshotSink:
         spark = batch.sparkSession
         out = self.transform(batch) if self.transform else batch
         if self.key:
-            prev = read_snapshot(spark, self.path, before=batch_id)
+            prev = self._previous(spark, batch_id)
             if prev is not None:
                 kept = prev.join(out.select(*self.key), self.key, "left_anti")
                 out = kept.unionByName(out)

@@ -59,3 +59,29 @@ def test_streams_survive_a_restart_and_match_the_batch_result(spark, tmp_path):
 
     hourly = jobs.read_result(spark, str(tmp_path / "hourly"), "x int")
     assert hourly.groupBy().sum("trip_count").first()[0] == clean_trips(conform_trips(every)).count()
+
+
+def test_watermark_drops_records_later_than_the_bound(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def rows(items, name):
+        out = []
+        for k, (h, m) in items:
+            pickup = dt.datetime(2026, 3, 10, h, m)
+            out.append((k, 2, pickup, pickup + dt.timedelta(minutes=10), 1.0, 2.0, 1.0, "N", 161, 7, 1,
+                        10.0, 0.0, 0.5, 0.0, 0.0, 1.0, 11.5, 2.5, 0.0, name, T0))
+        return out
+
+    land(spark, landing, 0, rows([(1, (10, 0)), (2, (10, 30)), (3, (14, 10))], "f0"))
+    land(spark, landing, 1, rows([(4, (13, 30)), (5, (14, 20))], "f1"))
+    land(spark, landing, 2, rows([(6, (10, 45)), (7, (14, 50))], "f2"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ck")
+    jobs.revenue_with_watermark_stream(
+        trip_stream(spark, landing, max_files_per_trigger=1), out, ckpt, lateness="1 hour"
+    )
+    got = {r["window_start"].hour: (r["trip_count"], r["total_fare"])
+           for r in jobs.read_result(spark, out, "x int").collect()}
+    # Spark judges a batch's records against the watermark the batch before
+    # it reached: by the third file it stands at 13:10, past the end of the
+    # 10:00 window, so the 10:45 record is dropped.
+    assert got == {10: (2, 20.0), 13: (1, 10.0), 14: (3, 30.0)}
