@@ -1,8 +1,8 @@
 """Ingest jobs: raw feed or CSV drops -> audited, cleaned, enriched, published table.
 
-One ingest reads its raw input twice: once for a single aggregate that gives
-the five quality verdicts and the retention counts together, and once for
-the write, whose row count is observed on the fly.  The stored table is then
+One ingest reads its raw input once: the five quality verdicts and the
+retention counts are observed on the raw rows while they flow into the
+write, and so is the number of rows written.  The stored table is then
 counted and must match, or the run fails before the catalog name moves.
 """
 
