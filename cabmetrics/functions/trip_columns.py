@@ -33,12 +33,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def whole_int(c: Column | str) -> Column:
-    """Whole-number value as ``int``; null for null, NaN, fractions or overflow."""
+def whole_int(c: Column | str, integral: bool = False) -> Column:
+    """Whole-number value as ``int``; null for null, NaN, fractions or overflow.
+
+    ``integral`` says the input is already an integer type, so only the range
+    needs checking.
+    """
     x = _col(c)
     in_range = (x >= F.lit(_INT_MIN)) & (x <= F.lit(_INT_MAX))
-    if_whole = x % 1 == 0
-    return F.when(~F.isnan(x.cast("double")) & in_range & if_whole, x.cast("int"))
+    if integral:
+        return F.when(in_range, x.cast("int"))
+    return F.when(~F.isnan(x) & in_range & (x % 1 == 0), x.cast("int"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -25,11 +25,14 @@ def conform_trips(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     column expressions over the raw rows, to carry along.
     """
     feed_name = {v: k for k, v in FEED_RENAMES.items()}
+    source_types = {f.name: f.dataType for f in raw.schema.fields}
     cols = [F.col("trip_id").cast("long").alias("trip_id")]
     for name, dtype in TRIP_FIELDS:
-        src = F.col(feed_name.get(name, name))
+        src_name = feed_name.get(name, name)
+        src = F.col(src_name)
         if isinstance(dtype, T.IntegerType):
-            cols.append(whole_int(src).alias(name))
+            integral = isinstance(source_types.get(src_name), T.IntegralType)
+            cols.append(whole_int(src, integral).alias(name))
         else:
             cols.append(src.cast(dtype).alias(name))
     cols += [F.col(k) if isinstance(k, str) else k for k in keep]
