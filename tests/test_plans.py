@@ -46,3 +46,13 @@ def test_zone_demand_aggregates_before_the_lookup_join(spark, sf001):
     assert "partial_count" in text
     join_at = min(i for i in (text.find("BroadcastHashJoin"), text.find("SortMergeJoin"), text.find("ShuffledHashJoin")) if i >= 0)
     assert text.rfind("partial_count") > join_at  # the partial aggregate sits below the join
+
+
+def test_weekday_filter_prunes_partitions_of_the_stored_table(spark, sf001, tmp_path):
+    from cabmetrics.plans.common import curated_trips
+    from cabmetrics.storage import tables
+
+    path = str(tmp_path / "curated")
+    tables.write_partitioned(curated_trips(spark, sf001), path)
+    text = formatted(tables.read_table_path(spark, path).filter("pickup_day_of_week = 1"))
+    assert re.search(r"PartitionFilters: \[.*pickup_day_of_week.*= 1\)", text)

@@ -93,3 +93,15 @@ def test_fallback_only_for_a_missing_path(spark, drops, tmp_path):
     assert source == "parquet" and df.count() == 1
     with pytest.raises(AnalysisException):
         read_with_fallback(spark, str(tmp_path / "missing"), str(tmp_path / "also_missing"))
+
+
+def test_each_drop_is_one_file_in_line_order(spark, drops):
+    folders = sorted(d for d in os.listdir(drops) if d.startswith("file_name="))
+    assert folders == ["file_name=drop b.csv", "file_name=drop_a.csv"]
+    parts = {}
+    for folder in folders:
+        names = [f for f in os.listdir(os.path.join(drops, folder)) if f.startswith("part-")]
+        assert len(names) == 1
+        parts[folder] = os.path.join(drops, folder, names[0])
+    with open(parts["file_name=drop_a.csv"]) as fh:
+        assert fh.read().split("\n")[:-1] == LINES
