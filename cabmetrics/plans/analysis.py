@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from cabmetrics.session import checkpoint_root, work_path
 from cabmetrics.storage.tables import read_table_name
 
 SUMMARY_SCHEMA = "step string, output string, rows bigint, location string"
+REPORT_THREADS = 4
 
 
 def _store(df: DataFrame, root: str, name: str) -> tuple[str, int, str]:
@@ -43,22 +45,27 @@ def run_analysis(spark: SparkSession, curated: DataFrame, out_root: str, with_mo
     trips = curated.persist(StorageLevel.MEMORY_AND_DISK)
     outputs = []
     try:
-        frames = {
-            "profile": reports.dataset_profile(trips),
-            "summary_stats": distributions.summary_stats(trips, SUMMARY_COLUMNS),
-            "hourly_profile": reports.hourly_profile(trips),
-            "weekday_profile": reports.weekday_profile(trips),
-            "trips_by_hour": reports.trips_by_hour(trips),
-            "trips_by_weekday": reports.trips_by_weekday(trips),
-            "weekday_hour_demand": reports.weekday_hour_demand(trips),
-            "hourly_revenue": reports.hourly_revenue(trips),
-            "top_revenue_hours": reports.top_revenue_hours(trips, 5),
-            "peak_demand_hours": reports.peak_demand_hours(trips, 3),
-            "histograms": distributions.histogram(trips, HISTOGRAM_COLUMNS, 50),
-            "plot_sample": sampling.sample_to_size(trips.select("trip_id", "trip_distance", "fare_amount"), 10_000),
+        builders = {
+            "profile": lambda: reports.dataset_profile(trips),
+            "summary_stats": lambda: distributions.summary_stats(trips, SUMMARY_COLUMNS),
+            "hourly_profile": lambda: reports.hourly_profile(trips),
+            "weekday_profile": lambda: reports.weekday_profile(trips),
+            "trips_by_hour": lambda: reports.trips_by_hour(trips),
+            "trips_by_weekday": lambda: reports.trips_by_weekday(trips),
+            "weekday_hour_demand": lambda: reports.weekday_hour_demand(trips),
+            "hourly_revenue": lambda: reports.hourly_revenue(trips),
+            "top_revenue_hours": lambda: reports.top_revenue_hours(trips, 5),
+            "peak_demand_hours": lambda: reports.peak_demand_hours(trips, 3),
+            "histograms": lambda: distributions.histogram(trips, HISTOGRAM_COLUMNS, 50),
+            "plot_sample": lambda: sampling.sample_to_size(
+                trips.select("trip_id", "trip_distance", "fare_amount"), 10_000
+            ),
         }
-        for name, frame in frames.items():
-            outputs.append(("analysis", *_store(frame, out_root, name)))
+        # The reports are small independent jobs; submitting a few at a time
+        # keeps the cluster busy while each one's last stage finishes.
+        with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+            done = pool.map(lambda item: _store(item[1](), out_root, item[0]), builders.items())
+            outputs += [("analysis", *row) for row in done]
         if with_models:
             checkpoint_root(spark)
             rows = fare_model_features(trips)
