@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,26 +58,16 @@ class SnapshotSink:
         self.key = key
 
     def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The snapshot of the batch before ``batch_id``.
+        """The snapshot of the batch before ``batch_id`` (None before the first).
 
-        Micro-batch ids are consecutive and a batch is only recorded as done
-        after its sink call returned, so that snapshot is complete; reading it
-        by its own path keeps each batch's cost independent of how many
-        batches came before.
+        Micro-batch ids are consecutive from 0 and a batch is only recorded as
+        done after its sink call returned, so that snapshot is complete;
+        reading it by its own path keeps each batch's cost independent of how
+        many batches came before.
         """
-        try:
-            return spark.read.parquet(_snapshot_path(self.path, batch_id - 1))
-        except AnalysisException:
-            return read_snapshot(spark, self.path, before=batch_id)
-
-    def prepare(self, spark: SparkSession, schema) -> None:
-        """Store an empty snapshot before the first batch, if none exists yet.
-
-        Readers (and the keyed merge of the first batch) then always find a
-        snapshot, even before any data has arrived.
-        """
-        empty = spark.createDataFrame([], schema)
-        empty.write.mode("ignore").parquet(_snapshot_path(self.path, -1))
+        if batch_id == 0:
+            return None
+        return spark.read.parquet(_snapshot_path(self.path, batch_id - 1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -91,19 +80,43 @@ class SnapshotSink:
         out.write.mode("overwrite").parquet(_snapshot_path(self.path, batch_id))
 
 
-def start_with(out: DataFrame, sink: SnapshotSink, output_mode: str, checkpoint: str, timeout_s: float | None = None):
-    """Run ``out`` into ``sink`` until every available input is processed."""
+# Streaming aggregates here keep a few thousand keys at most (hours, zones,
+# counters), so a handful of state partitions serves any cluster size and
+# keeps each micro-batch to a handful of tasks.
+STATE_PARTITIONS = 8
+
+
+def start_with(
+    out: DataFrame,
+    sink: SnapshotSink,
+    output_mode: str,
+    checkpoint: str,
+    timeout_s: float | None = None,
+    state_partitions: int = STATE_PARTITIONS,
+):
+    """Run ``out`` into ``sink`` until every available input is processed.
+
+    The state partition count is fixed when a query first starts (Spark
+    records it in the checkpoint); later restarts keep the recorded count.
+    """
     spark = out.sparkSession
-    sample = out.limit(0)
-    schema = sink.transform(sample).schema if sink.transform else out.schema
-    sink.prepare(spark, schema)
     writer = out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return run_to_end(writer, timeout_s)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
+    return _wait(query, timeout_s)
 
 
 def run_to_end(writer, timeout_s: float | None = None):
     """Start a ``DataStreamWriter`` with an available-now trigger and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+    return _wait(writer.trigger(availableNow=True).start(), timeout_s)
+
+
+def _wait(query, timeout_s: float | None):
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
