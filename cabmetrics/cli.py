@@ -32,7 +32,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                    "pickup_zone_demand", "top_pickup_zones", "borough_flow_matrix", "sample_to_size",
                    "sample_fraction", "daily_zone_demand", "late_arrival_report"]),
         (storage, ["write_partitioned_overwrite", "write_evolving_schema", "read_curated_by_name",
-                   "reconcile_write", "reconcile_file_loads", "merge_trip_corrections"]),
+                   "reconcile_write", "reconcile_file_loads", "merge_trip_corrections",
+                   "correction_audit"]),
         (modelling, ["fare_model_features", "scaled_fare_features", "fit_linear_fare_model",
                      "linear_fare_fit_metrics", "forest_feature_importance",
                      "score_trips_with_saved_model", "predicted_vs_actual", "residual_histogram",

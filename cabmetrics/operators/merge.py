@@ -74,3 +74,39 @@ def save_state(state: DataFrame, name: str, path: str, buckets: int) -> None:
         .mode("errorifexists")
         .saveAsTable(name)
     )
+
+
+def correction_audit(records: DataFrame) -> DataFrame:
+    """Per corrected trip: its latest record against the one it replaced.
+
+    ``records`` are conformed feed rows with ``received_at``.  A trip counts
+    as corrected when it has at least two different records (exact repeats
+    do not count).  The latest record is the maximum of ``(received_at,
+    record)``, the replaced one the maximum below it; both come from
+    aggregates with partial aggregation, and the one join has a single row
+    per trip on its small side, so a trip with very many records is split by
+    adaptive skew handling rather than held in one task.
+    """
+    rec = _record()
+    per_trip = records.groupBy("trip_id").agg(F.max(rec).alias("last"), F.min(rec).alias("first"))
+    corrected = per_trip.filter(F.col("last") != F.col("first")).select("trip_id", "last")
+    previous = (
+        records.join(corrected, "trip_id")
+        .filter(_record() < F.col("last"))
+        .groupBy("trip_id")
+        .agg(F.max(_record()).alias("prev"))
+    )
+    return (
+        corrected.join(previous, "trip_id")
+        .select(
+            "trip_id",
+            F.col("prev.received_at").alias("previous_received_at"),
+            F.col("prev.fare_amount").alias("previous_fare"),
+            F.col("prev.total_amount").alias("previous_total"),
+            F.col("last.received_at").alias("latest_received_at"),
+            F.col("last.fare_amount").alias("latest_fare"),
+            F.col("last.total_amount").alias("latest_total"),
+            (F.col("last.fare_amount") - F.col("prev.fare_amount")).alias("fare_change"),
+        )
+        .orderBy("trip_id")
+    )
