@@ -23,7 +23,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module, names in (
         (ingest, ["conform_trips_parquet", "read_trips_csv", "enrich_trips", "quality_report",
-                  "retention_report", "file_quality_report", "quarantine_bad_rows",
+                  "retention_report", "file_quality_report", "vendor_drop_quality", "quarantine_bad_rows",
                   "ingest_trips_parquet", "ingest_trips_csv", "ingest_with_fallback"]),
         (reports, ["curated_table_profile", "hourly_profile", "weekday_profile", "trips_by_hour",
                    "trips_by_weekday", "weekday_hour_demand", "daily_trip_summary", "hourly_revenue",

@@ -27,7 +27,7 @@ from cabmetrics.plans.common import (
 from cabmetrics.schema import CURATED_COLUMNS, DERIVED_COLUMNS, TRIP_COLUMNS
 from cabmetrics.session import fresh_path, work_path
 from cabmetrics.sources.csv_drops import read_trips_csv as parse_csv
-from cabmetrics.sources.csv_drops import write_csv_drops
+from cabmetrics.sources.csv_drops import read_trips_csv_by_file, write_csv_drops
 from cabmetrics.sources.fallback import read_with_fallback
 from cabmetrics.sources.feed import conform_trips, read_trip_feed
 from cabmetrics.storage.tables import WriteCheck, publish_table, read_table_name
@@ -182,3 +182,9 @@ def ingest_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     primary = materialize_csv_drops(spark, data_dir)
     return ingest_fallback(spark, primary, feed_path(data_dir)).table
+
+
+def vendor_drop_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-rule audit per vendor CSV drop, after parsing by position."""
+    rows = read_trips_csv_by_file(spark, materialize_csv_drops(spark, data_dir))
+    return quality.file_quality_report(rows, file_col="file_name")

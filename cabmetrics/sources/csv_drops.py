@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -51,3 +52,13 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     ``AnalysisException`` at once, before any row is read.
     """
     return csv_reader(spark).csv(path).select(*[F.col(c) for c in TRIP_COLUMNS])
+
+
+def read_trips_csv_by_file(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_trips_csv`, plus the ``file_name`` each row came from.
+
+    The file name is the folder name the drop layout gives each file, read
+    as text whatever it looks like.
+    """
+    schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
+    return csv_reader(spark).schema(schema).csv(path).select(*[F.col(c) for c in TRIP_COLUMNS], "file_name")
