@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 import uuid
 
 from pyspark.sql import functions as F
@@ -55,3 +56,20 @@ def test_latest_per_trip_pre_aggregates(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "partial" in plan.lower() or "Partial" in plan
     assert out.filter(F.col("trip_id") == 1).count() == 1
+
+
+def test_correction_audit_pairs_latest_with_replaced(spark):
+    later, latest = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    rows = [
+        (trip(1, fare=10.0), T0), (trip(1, fare=10.0), T0),        # repeats only: not corrected
+        (trip(2, fare=10.0), T0), (trip(2, fare=12.0), later),     # one correction
+        (trip(3, fare=5.0), T0), (trip(3, fare=6.0), later), (trip(3, fare=7.0), latest),
+        (trip(4, fare=float("nan")), T0), (trip(4, fare=None), T0),  # same arrival, different records
+    ]
+    got = {r["trip_id"]: r for r in merge.correction_audit(batch(spark, rows)).collect()}
+    assert sorted(got) == [2, 3, 4]
+    assert (got[2]["previous_fare"], got[2]["latest_fare"], got[2]["fare_change"]) == (10.0, 12.0, 2.0)
+    assert (got[3]["previous_fare"], got[3]["latest_fare"]) == (6.0, 7.0)
+    assert got[3]["previous_received_at"] == later and got[3]["latest_received_at"] == latest
+    # NaN sorts above every number and null below, so the NaN record is the later one.
+    assert got[4]["previous_fare"] is None and math.isnan(got[4]["latest_fare"])
