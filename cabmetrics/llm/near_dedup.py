@@ -111,13 +111,14 @@ def connected(edges: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("node"), F.col("b").alias("least")).union(now.select("b", "b").distinct())
 
 
-def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
+def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, broadcast_keys: int = 4_000_000) -> DataFrame:
     """One row ``(key, class_id)`` per document; a class is named by its least key.
 
     Exact copies are one text from the start. Every other text is compared with
     the two leaders of each band it shares, so a large group costs a few
     comparisons per text rather than all pairs. Texts without words, null and empty
-    ones included, are classes of their own. Keys must be unique and not null.
+    ones included, are classes of their own. The keys of the texts to compare are
+    broadcast if there are at most ``broadcast_keys``, and shuffled otherwise. Keys must be unique and not null.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("content"))
     banded = add_columns(rows, ["text"], "bands array<bigint>", lambda: _band_keys)
@@ -132,7 +133,9 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
         bands.join(leaders.select("band", F.explode(F.array("one", "other")).alias("leader")), "band")
         .where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
     )
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if needed.count() <= broadcast_keys:
+        needed = F.broadcast(needed)
     compared = saved(rows.select("id", "text").join(needed, "id"))
     sides = (
         pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
