@@ -1,9 +1,121 @@
 """Document fingerprints: invertible Bloom lookup sketches of paragraphs.
 
-A text is a multiset of paragraph pieces: each line is cut into pieces of a few
-words, and every piece has a 62-bit digest that also counts its repeats. The
-digests are added to cells of a small table, three cells each. Subtracting the
-tables of two versions cancels what they share; peeling cells that hold a single
-digest then recovers the digests that differ. If peeling gets stuck, the tables
-are built anew with more cells. Everything is expressed in DataFrame functions.
+A text is a set of paragraph pieces: every line, cut into pieces of at most 24
+words, each with a 64-bit digest. A sketch adds each digest to three of 24 cells,
+which hold a count and the digests' exclusive or. Subtracting the sketches of two
+versions cancels what they share; peeling cells that hold a single digest then
+recovers the digests that differ. If that gets stuck, the digests are dealt
+anew to as many sketches as their number asks for, and to four times as many after
+that. Everything is expressed in DataFrame functions.
 """
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+CELLS = 24
+_TABLE = CELLS // 3
+_PIECE = r"(\S+(?:[^\S\n]+\S+){0,23})"
+
+
+def _let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value computed once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _checked(value: Column) -> Column:
+    """A hash whose lowest 16 bits check the others, so that a mixture of several is told apart."""
+    high = F.shiftleft(F.shiftright(value, 16), 16)
+    return high.bitwiseOR(F.xxhash64(high).bitwiseAND(F.lit(0xFFFF)))
+
+
+def digests(text: Column) -> Column:
+    """The distinct digests of a text's pieces; none for null and empty texts."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE))
+    return F.array_distinct(F.transform(pieces, lambda x: _checked(F.xxhash64(x))))
+
+
+def _in_cell(digest: Column, cell: Column) -> Column:
+    """Whether a digest belongs to a cell: one cell in each third of the table."""
+    place = F.call_function("shiftright", digest, ((cell / _TABLE).cast("int") * 7 + 20)).bitwiseAND(F.lit(_TABLE - 1))
+    return place == cell % _TABLE
+
+
+def sketch(found: Column) -> Column:
+    """Cells ``(n, x)`` of some digests: their number and their exclusive or."""
+    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("x"))
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(CELLS - 1)),
+        lambda cell: F.aggregate(
+            F.filter(found, lambda d: _in_cell(d, cell)), empty,
+            lambda sums, d: F.struct((sums["n"] + 1).alias("n"), sums["x"].bitwiseXOR(d).alias("x")),
+        ),
+    )
+
+
+def written(cells: Column) -> Column:
+    """A sketch as text."""
+    return F.array_join(F.transform(cells, lambda c: F.concat(c["n"].cast("string"), F.lit(":"), F.hex(c["x"]))), " ")
+
+
+def _peel(left: Column, right: Column) -> Column:
+    """How many digests differ between two sketches; null if peeling gets stuck."""
+    difference = F.zip_with(left, right, lambda a, b: F.struct(
+        (a["n"] - b["n"]).alias("n"), a["x"].bitwiseXOR(b["x"]).alias("x")
+    ))
+    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
+
+    def single(c: Column, cell: Column) -> Column:
+        return (F.abs(c["n"]) == 1) & _in_cell(c["x"], cell) & (_checked(c["x"]) == c["x"])
+
+    def step(state: Column, _: Column) -> Column:
+        alone = F.array_distinct(F.filter(
+            F.transform(state["cells"], lambda c, cell: F.when(single(c, cell), c)), lambda c: c.isNotNull()
+        ))
+        return _let(alone, lambda gone: F.struct(
+            F.transform(state["cells"], lambda c, cell: F.aggregate(
+                F.filter(gone, lambda g: _in_cell(g["x"], cell)), c,
+                lambda now, g: F.struct((now["n"] - g["n"]).alias("n"), now["x"].bitwiseXOR(g["x"]).alias("x")),
+            )).alias("cells"),
+            (state["found"] + F.size(gone)).alias("found"),
+        ))
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(8)), start,
+        lambda state, k: F.when(F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), step(state, k)).otherwise(state),
+        lambda state: F.when(~F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), state["found"]),
+    )
+
+
+def _peel_split(left: Column, right: Column, parts: Column, salt: int) -> Column:
+    """The same over ``parts`` sketches, to which the digests are dealt anew."""
+
+    def dealt(found: Column) -> Column:
+        return F.transform(found, lambda d: _checked(F.xxhash64(d, F.lit(salt))))
+
+    def part(found: Column, k: Column) -> Column:
+        return _let(F.filter(found, lambda d: F.pmod(F.shiftright(d, 44), parts) == k), sketch)
+
+    return _let(F.struct(dealt(left).alias("a"), dealt(right).alias("b")), lambda both: F.aggregate(
+        F.sequence(F.lit(0), parts - 1), F.lit(0),
+        lambda total, k: F.when(total.isNotNull(), total + _peel(part(both["a"], k), part(both["b"], k))),
+    ))
+
+
+def likeness(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
+    """Share of common digests among all of two texts, 0 to 1; two texts without any are alike.
+
+    ``left`` and ``right`` are the texts' digests, needed where their sketches are
+    too small: those of more digests than cells can tell apart are split at once.
+    """
+    total = F.size(left) + F.size(right)
+    parts = F.greatest(F.lit(1), F.ceil(total / 10)).cast("int")
+    differing = F.coalesce(
+        F.when(total <= 2 * CELLS, _peel(left_sketch, right_sketch)),
+        _peel_split(left, right, parts, 1), _peel_split(left, right, parts * 4, 2),
+        F.size(F.array_except(left, right)) + F.size(F.array_except(right, left)),
+    )
+    return F.when(total == 0, 1.0).otherwise((total - differing) / (total + differing))

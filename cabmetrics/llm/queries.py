@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import chat, decontamination, language_id, near_dedup, pieces, quality, secrets, toxicity
+from cabmetrics.llm import chat, decontamination, fingerprints, language_id, near_dedup, pieces, quality, repeats, secrets, toxicity
 from cabmetrics.llm.text import add_columns
 
 
@@ -105,3 +105,26 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     ddl = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return add_columns(chat.format_conversations(turns, piece_model()), ["windows"], ddl, lambda: work).drop("windows")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur again."""
+    left = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compared_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of each ``text`` and its ``edited`` version, and how alike they and the ``next`` text are."""
+    names = ("text", "edited", "next")
+    found = versions.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), *(
+        fingerprints.digests(F.col(name)).alias(name) for name in names
+    ))
+    cells = found.select("*", *(fingerprints.sketch(F.col(name)).alias(f"{name}_cells") for name in names))
+
+    def near(other: str) -> Column:
+        return fingerprints.likeness(*(F.col(x) for x in ("text", other, "text_cells", f"{other}_cells"))).alias(f"near_{other}")
+
+    return cells.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.written(F.col("text_cells")).alias("fingerprint"),
+        fingerprints.written(F.col("edited_cells")).alias("edited_fingerprint"), near("edited"), near("next"),
+    )
