@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cabmetrics.llm.text import add_columns, byte_codes, range_hashes, saved, text_blocks
@@ -102,9 +103,12 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int) -> DataFra
     wholes = kept.groupBy("whole", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("at"))
     wholes = saved(wholes.where("n > 1 or mixed"))
     asked = wholes.where("mixed").groupBy("at.id").agg(F.collect_list(F.struct("at.first", "at.last", "whole", "n")).alias("asked"))
-    strings = saved(_single_strings(texts.join(asked, "id"), length))
-    shared = strings.groupBy("string").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("string")
-    edges = strings.where("not again").join(shared, "string").groupBy("whole").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    same = W.partitionBy("string")
+    shared = (
+        _single_strings(texts.join(asked, "id"), length)
+        .withColumns({"n": F.count("*").over(same), "known": F.max("again").over(same)}).where("(n > 1 or known) and not again")
+    )
+    edges = shared.groupBy("whole").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     entire = wholes.where("n > 1").select("whole", F.lit(0).alias("low"), (F.col("at.last") - F.col("at.first")).alias("high"))
     found = kept.join(entire.union(edges), "whole")
     return found.groupBy("id").agg(F.collect_list(F.struct(
