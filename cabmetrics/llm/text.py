@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from cabmetrics.session import fresh_path
 
 BLOCK_BYTES = 1 << 19
+#: Columns are added to about so many bytes of rows at once.
+BATCH_BYTES = 1 << 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20260301).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -116,7 +118,7 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``ddl``, computed batch by batch from the ``inputs`` columns.
 
-    ``make()`` runs once per task and returns the function of a batch's input
+    ``make()`` runs once per task and returns the function of some rows' input
     arrays. Columns of the same names are replaced; all others pass through.
     """
     added = T.StructType.fromDDL(ddl)
@@ -128,9 +130,11 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            made = work(*(batch.column(name) for name in inputs))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in passed), *made], names=schema.names
-            )
+            step = max(1, len(batch) * BATCH_BYTES // max(batch.nbytes, 1))
+            for part in (batch.slice(at, step) for at in range(0, len(batch), step)):
+                made = work(*(part.column(name) for name in inputs))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(name) for name in passed), *made], names=schema.names
+                )
 
     return frame.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, schema)
