@@ -16,21 +16,6 @@ MODEL_FARE = (0.0, 100.0)
 MODEL_DISTANCE = (0.0, 50.0)
 MODEL_MINUTES = (1.0, 120.0)
 
-MODEL_COLUMNS = [
-    "trip_id",
-    "trip_distance",
-    "passenger_count",
-    "pickup_hour",
-    "pickup_day_of_week",
-    "trip_duration_minutes",
-    "pickup_zone_id",
-    "dropoff_zone_id",
-    "fare_amount",
-    "is_weekend",
-    "is_rush_hour",
-    "trip_speed_mph",
-]
-
 
 def _open(c: str, bounds: tuple[float, float]):
     return (F.col(c) > bounds[0]) & (F.col(c) < bounds[1])
@@ -103,7 +88,6 @@ def scaled_features(df: DataFrame, features: list[str] = FEATURES, keep=("trip_i
 
 __all__ = [
     "LABEL",
-    "MODEL_COLUMNS",
     "add_model_features",
     "assembler",
     "fare_model_features",

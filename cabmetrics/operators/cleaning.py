@@ -52,14 +52,17 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     a positive distance and a fare in [0, 500]."""
     pickup, dropoff = F.col("pickup_ts"), F.col("dropoff_ts")
     secs = trip_duration_seconds(pickup, dropoff)
-    # Written as plain comparisons so that Parquet pushdown can use them.
+    # Written as plain comparisons so that Parquet pushdown can use them. A NaN
+    # distance is asked for by itself: file statistics may leave NaN out, and a
+    # scan would then skip row groups whose other distances are not positive.
+    distance = F.col("trip_distance")
     return trips.filter(
         pickup.isNotNull()
         & dropoff.isNotNull()
         & (dropoff > pickup)
         & (secs <= MAX_TRIP_SECONDS)
         & F.col("passenger_count").between(*CLEAN_PASSENGERS)
-        & (F.col("trip_distance") > 0)
+        & ((distance > 0) | F.isnan(distance))
         & F.col("fare_amount").between(*CLEAN_FARE)
     )
 

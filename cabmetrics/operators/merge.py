@@ -16,6 +16,7 @@ state without shuffling the state side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cabmetrics.operators.cleaning import enrich_trips, keep_condition
@@ -82,22 +83,21 @@ def correction_audit(records: DataFrame) -> DataFrame:
     ``records`` are conformed feed rows with ``received_at``.  A trip counts
     as corrected when it has at least two different records (exact repeats
     do not count).  The latest record is the maximum of ``(received_at,
-    record)``, the replaced one the maximum below it; both come from
-    aggregates with partial aggregation, and the one join has a single row
-    per trip on its small side, so a trip with very many records is split by
-    adaptive skew handling rather than held in one task.
+    record)``, the replaced one the next different one below it.  One
+    scan and one shuffle: every task first drops all but the two highest
+    records of a trip, so a trip with very many records stays small.
     """
     rec = _record()
-    per_trip = records.groupBy("trip_id").agg(F.max(rec).alias("last"), F.min(rec).alias("first"))
-    corrected = per_trip.filter(F.col("last") != F.col("first")).select("trip_id", "last")
-    previous = (
-        records.join(corrected, "trip_id")
-        .filter(_record() < F.col("last"))
-        .groupBy("trip_id")
-        .agg(F.max(_record()).alias("prev"))
+    newest = W.partitionBy("trip_id").orderBy(F.desc("record"))
+    latest_two = (
+        records.select("trip_id", rec.alias("record"))
+        .withColumn("place", F.dense_rank().over(newest))
+        .filter("place <= 2")
     )
     return (
-        corrected.join(previous, "trip_id")
+        latest_two.groupBy("trip_id")
+        .agg(F.max("record").alias("last"), F.min("record").alias("prev"))
+        .filter("last <> prev")
         .select(
             "trip_id",
             F.col("prev.received_at").alias("previous_received_at"),

@@ -169,12 +169,6 @@ def audit_frames(spark, counts: dict, rules: list[QualityRule] | None = None):
     return verdicts, retention
 
 
-def audit_and_retention(trips: DataFrame, rules: list[QualityRule] | None = None):
-    """Quality verdicts and retention from one aggregate over the raw rows."""
-    row = trips.agg(*audit_metrics(rules)).first()
-    return audit_frames(trips.sparkSession, row.asDict(), rules)
-
-
 def file_quality_report(trips: DataFrame, file_col: str = "source_file") -> DataFrame:
     """The audit per delivered file, to find a bad delivery and hold it back.
 

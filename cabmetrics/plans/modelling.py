@@ -40,6 +40,8 @@ def fit_linear_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_fare_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, R squared and MAE of the linear model on its own training rows."""
     rows = model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return fare.regression_metrics(rows.withColumn("prediction", F.lit(None).cast("double")))
     model = fare.fit(fare.linear_pipeline(), rows)
     return fare.regression_metrics(fare.score(model, rows))
 

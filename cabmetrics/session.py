@@ -2,14 +2,13 @@
 
 Jobs that publish tables, save models or keep streaming checkpoints need a
 shared, durable folder that every executor and a restarted driver can reach.
-That folder is the one the cluster names in ``spark.checkpoint.dir``.  Only a
-local session that has none gets a fresh scratch folder of its own.
+That folder is the one the cluster names in ``spark.checkpoint.dir``, or else
+one inside the warehouse that ``spark.sql.warehouse.dir`` names.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,19 +17,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up when a local session lacks one."""
+    """The session's shared checkpoint folder, inside the warehouse if none is named."""
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder "
-            "for its tables, models and checkpoints"
-        )
-    root = tempfile.mkdtemp(prefix="cabmetrics-")
+    root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     sc.setCheckpointDir(root)
     spark.conf.set(CHECKPOINT_CONF, root)
     return root

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmetrics.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from cabmetrics.schema import TRIP_SCHEMA
 
 # The one timestamp layout the vendor drops declare.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+DECIMAL = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
 
 
-def write_csv_drops(lines: DataFrame, path: str) -> None:
-    """Write ``(file_name, line_no, line)`` rows as one text file per file name.
+def write_csv_drops(lines: DataFrame, path: str, part_lines: int = 100_000) -> None:
+    """Write ``(file_name, line_no, line)`` rows as text files by file name.
 
-    Each file's lines are written in ``line_no`` order into the folder
-    ``<path>/file_name=<name>/``.  All lines of a file go to one task, since a
-    file is written by one writer; the shuffle places files, not lines.
+    Each drop becomes a folder ``<path>/file_name=<name>/`` of parts of at most
+    ``part_lines`` lines in ``line_no`` order, so a large drop is written and
+    read by many tasks.  Every part opens with the drop's first line.
     """
+    rows = lines.select(
+        "file_name", F.floor((F.col("line_no") - 1) / part_lines).cast("int").alias("part"), "line_no", "line"
+    )
+    parts = rows.filter("part > 0").select("file_name", "part").distinct()
+    first = rows.filter("line_no = 1").select("file_name", "line_no", "line")
+    headers = parts.join(first, "file_name").select(*rows.columns)
     (
-        lines.select("file_name", "line_no", "line")
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .write.partitionBy("file_name")
+        rows.unionByName(headers)
+        .repartition("file_name", "part")
+        .sortWithinPartitions("file_name", "part", "line_no")
+        .select("file_name", "part", "line")
+        .write.partitionBy("file_name", "part")
         .mode("errorifexists")
         .text(path)
     )
@@ -33,16 +40,32 @@ def write_csv_drops(lines: DataFrame, path: str) -> None:
 def csv_reader(spark: SparkSession):
     """A CSV reader bound to the declared 18-column schema, by position."""
     return (
-        spark.read.schema(TRIP_SCHEMA)
+        spark.read.schema(_as_written(TRIP_SCHEMA))
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("nanValue", "NaN")
+        .option("escape", '"')
     )
 
 
+def _as_written(schema: T.StructType) -> T.StructType:
+    """The schema with doubles still as text."""
+    return T.StructType([
+        T.StructField(f.name, T.StringType()) if f.dataType == T.DoubleType() else f for f in schema.fields
+    ])
+
+
+def _typed() -> list[Column]:
+    """The trip columns; only decimal text and NaN become doubles."""
+    return [
+        F.when(F.col(f.name).rlike(DECIMAL), F.col(f.name).try_cast("double")).alias(f.name)
+        if f.dataType == T.DoubleType() else F.col(f.name)
+        for f in TRIP_SCHEMA.fields
+    ]
+
+
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Parse CSV drops under the declared schema, binding columns by position.
 
@@ -51,7 +74,7 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     past the 18th are ignored.  Text is kept as written.  A missing path raises
     ``AnalysisException`` at once, before any row is read.
     """
-    return csv_reader(spark).csv(path).select(*[F.col(c) for c in TRIP_COLUMNS])
+    return csv_reader(spark).csv(path).select(*_typed())
 
 
 def read_trips_csv_by_file(spark: SparkSession, path: str) -> DataFrame:
@@ -60,5 +83,5 @@ def read_trips_csv_by_file(spark: SparkSession, path: str) -> DataFrame:
     The file name is the folder name the drop layout gives each file, read
     as text whatever it looks like.
     """
-    schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField("file_name", T.StringType())])
-    return csv_reader(spark).schema(schema).csv(path).select(*[F.col(c) for c in TRIP_COLUMNS], "file_name")
+    schema = T.StructType(_as_written(TRIP_SCHEMA).fields + [T.StructField("file_name", T.StringType())])
+    return csv_reader(spark).schema(schema).csv(path).select(*_typed(), "file_name")

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabmetrics.schema import PARTITION_COLUMN
 
@@ -45,7 +44,11 @@ def write_partitioned(
     if by:
         writer = writer.partitionBy(*([by] if isinstance(by, str) else by))
     writer.save(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    if by and not rows and mode == "overwrite":
+        # No partition folder was written, so an empty file keeps the columns.
+        df.limit(0).write.mode(mode).format(fmt).save(path)
+    return rows
 
 
 def read_table_path(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
@@ -73,7 +76,7 @@ def register_table(
     if _table_exists(spark, name):
         return False
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
-    if partitioned:
+    if partitioned and any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
     return True
 
@@ -92,7 +95,7 @@ def _repoint(spark: SparkSession, name: str, path: str, fmt: str, partitioned: b
         # The catalog entry is external, so dropping it leaves its files.
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    if partitioned:
+    if partitioned and any(c.isPartition for c in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
 
 
@@ -194,8 +197,3 @@ def evolve_table(
         raise WriteMismatch(check)
     _repoint(spark, name, new_path, fmt, partitioned=False)
     return read_table_name(spark, name)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty frame with ``schema``."""
-    return spark.createDataFrame([], schema)

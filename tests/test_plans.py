@@ -21,7 +21,7 @@ def formatted(df) -> str:
 def test_cleaning_filters_reach_the_parquet_scan(spark, sf001):
     text = formatted(reports.hourly_profile(spark, sf001))
     pushed = re.search(r"PushedFilters: \[(.*)\]", text).group(1)
-    assert "GreaterThan(trip_distance,0.0)" in pushed
+    assert "trip_distance,0.0" not in pushed  # would lose NaN distances
     assert "LessThanOrEqual(fare_amount,500.0)" in pushed
     schema = re.search(r"ReadSchema: struct<(.*)>", text).group(1)
     # Columns the report and the cleaning rules never touch are not read.

@@ -100,8 +100,8 @@ def test_each_drop_is_one_file_in_line_order(spark, drops):
     assert folders == ["file_name=drop b.csv", "file_name=drop_a.csv"]
     parts = {}
     for folder in folders:
-        names = [f for f in os.listdir(os.path.join(drops, folder)) if f.startswith("part-")]
+        names = [f for f in os.listdir(os.path.join(drops, folder, "part=0")) if f.startswith("part-")]
         assert len(names) == 1
-        parts[folder] = os.path.join(drops, folder, names[0])
+        parts[folder] = os.path.join(drops, folder, "part=0", names[0])
     with open(parts["file_name=drop_a.csv"]) as fh:
         assert fh.read().split("\n")[:-1] == LINES
