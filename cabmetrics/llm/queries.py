@@ -121,10 +121,10 @@ def compared_fingerprints(versions: DataFrame) -> DataFrame:
     ))
     cells = found.select("*", *(fingerprints.sketch(F.col(name)).alias(f"{name}_cells") for name in names))
 
-    def near(other: str) -> Column:
-        return fingerprints.likeness(*(F.col(x) for x in ("text", other, "text_cells", f"{other}_cells"))).alias(f"near_{other}")
-
-    return cells.select(
+    others = F.array(*(F.struct(F.col(name).alias("digests"), F.col(f"{name}_cells").alias("cells")) for name in names[1:]))
+    near = F.transform(others, lambda x: fingerprints.likeness(F.col("text"), x["digests"], F.col("text_cells"), x["cells"]))
+    return cells.withColumn("near", near).select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.written(F.col("text_cells")).alias("fingerprint"),
-        fingerprints.written(F.col("edited_cells")).alias("edited_fingerprint"), near("edited"), near("next"),
+        fingerprints.written(F.col("edited_cells")).alias("edited_fingerprint"),
+        F.get("near", F.lit(0)).alias("near_edited"), F.get("near", F.lit(1)).alias("near_next"),
     )
