@@ -7,7 +7,9 @@ have equal anchors at equal places. Consecutive strings share an anchor and
 form a stretch. A stretch whose anchor occurs once repeats nothing, and one whose
 whole content occurs again is a repeat from end to end; these two cases settle
 nearly all of the text. Only in the stretches at the edges of repeats are single
-strings compared, each distinct stretch once.
+strings compared, each distinct stretch once. Every string reaches far to the left
+or far to the right of its anchor, so it can only repeat if the text on that side
+of the anchor does; the others are not even looked at.
 """
 
 from __future__ import annotations
@@ -37,7 +39,11 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, first and last string start, and content hash of each stretch of a text."""
+    """The stretches of a text: anchor hash, first and last string start, content hash, and two sides.
+
+    Strings that start at ``middle`` or before it hold the text hashed as ``left``,
+    those that start there or later the one hashed as ``right``; a side without strings is 0.
+    """
     codes = byte_codes(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = range_hashes(codes, at, at + GRAM)
@@ -45,7 +51,12 @@ def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     anchors = (_sliding_least(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
     last = np.append(first[1:], len(anchors)) - 1
-    return grams[anchors[first]], first, last, range_hashes(codes, first, last + length)
+    anchor, reach = anchors[first], (length - GRAM) // 2
+    middle, sides = anchor - reach, np.zeros((2, len(first)), np.uint64)
+    for side, has, shift in ((0, first <= middle, reach), (1, last >= middle, 0)):
+        begin = anchor[has] - shift
+        sides[side, has] = range_hashes(codes, begin, begin + GRAM + reach)
+    return grams[anchor], first, last, range_hashes(codes, first, last + length), middle, *sides
 
 
 def _rows(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,27 +74,28 @@ def _stretch_table(texts: DataFrame, length: int) -> DataFrame:
                     found = stretches(data, length)
                     out.append((np.full(len(found[0]), row), *found))
             if out:
-                rows, anchor, first, last, whole = (np.concatenate(x) for x in zip(*out, strict=True))
+                rows, *found = (np.concatenate(x) for x in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(rows)), pa.array(anchor.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(whole.view(np.int64))],
-                    names=["id", "anchor", "first", "last", "whole"],
+                    [ids.take(pa.array(rows)), *(pa.array(x.view(np.int64) if x.dtype == np.uint64 else x.astype(np.int32)) for x in found)],
+                    names=["id", "anchor", "first", "last", "whole", "middle", "left", "right"],
                 )
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, anchor bigint, first int, last int, whole bigint")
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"id {kind}, anchor bigint, first int, last int, whole bigint, middle int, left bigint, right bigint")
 
 
 def _single_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Hash and place of every string of the ``asked`` stretches of each text."""
+    """Hash and place in its stretch of every string from ``low`` to ``high`` of the ``asked`` stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = batch.column("asked").to_pylist()
             for row, data in _rows(batch.column("text")):
                 codes = byte_codes(data)
-                sizes = np.array([x["last"] - x["first"] + 1 for x in asked[row]])
+                sizes = np.array([x["high"] - x["low"] + 1 for x in asked[row]])
                 begin = np.cumsum(sizes) - sizes
-                place = np.arange(sizes.sum()) - np.repeat(begin, sizes)
-                starts = place + np.repeat([x["first"] for x in asked[row]], sizes)
+                starts = np.arange(sizes.sum()) - np.repeat(begin - [x["low"] for x in asked[row]], sizes)
+                place = starts - np.repeat([x["first"] for x in asked[row]], sizes)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(range_hashes(codes, starts, starts + length).view(np.int64)),
                     pa.array(np.repeat(np.array([x["whole"] for x in asked[row]], np.int64), sizes)),
@@ -93,6 +105,18 @@ def _single_strings(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "string bigint, whole bigint, again boolean, place int")
 
 
+def _worth_asking(wholes: DataFrame) -> DataFrame:
+    """The strings of mixed stretches that may repeat, from ``low`` to ``high``."""
+    mixed = wholes.where("mixed").select("whole", "n", "at.*")
+    for side in ("left", "right"):
+        again = mixed.where(F.col(side) != 0).groupBy(side).agg((F.count("*") > 1).alias(f"{side}_again"))
+        mixed = mixed.join(again.where(f"{side}_again"), side, "left")
+    return mixed.where("left_again or right_again").withColumns({
+        "low": F.when(F.col("left_again"), F.col("first")).otherwise(F.greatest("first", "middle")),
+        "high": F.when(F.col("right_again"), F.col("last")).otherwise(F.least("last", "middle")),
+    })
+
+
 def repeated_spans(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """Per document with repeats, ``id`` and the byte ranges ``spans`` to remove (they may overlap)."""
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -100,9 +124,9 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int) -> DataFra
     common = table.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     common = common.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
     kept = saved(table.join(common, "anchor"))
-    wholes = kept.groupBy("whole", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last")).alias("at"))
+    wholes = kept.groupBy("whole", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "middle", "left", "right")).alias("at"))
     wholes = saved(wholes.where("n > 1 or mixed"))
-    asked = wholes.where("mixed").groupBy("at.id").agg(F.collect_list(F.struct("at.first", "at.last", "whole", "n")).alias("asked"))
+    asked = _worth_asking(wholes).groupBy("id").agg(F.collect_list(F.struct("first", "low", "high", "whole", "n")).alias("asked"))
     same = W.partitionBy("string")
     shared = (
         _single_strings(texts.join(asked, "id"), length)
