@@ -91,6 +91,8 @@ def _single_strings(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             asked = batch.column("asked").to_pylist()
             for row, data in _rows(batch.column("text")):
+                if not asked[row]:
+                    continue
                 codes = byte_codes(data)
                 sizes = np.array([x["high"] - x["low"] + 1 for x in asked[row]])
                 begin = np.cumsum(sizes) - sizes
@@ -127,9 +129,12 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int) -> DataFra
     wholes = kept.groupBy("whole", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "last", "middle", "left", "right")).alias("at"))
     wholes = saved(wholes.where("n > 1 or mixed"))
     asked = _worth_asking(wholes).groupBy("id").agg(F.collect_list(F.struct("first", "low", "high", "whole", "n")).alias("asked"))
+    # A left join deals the documents out as remove_repeats does, so Spark shuffles their texts once for both.
+    beside = docs.select(key, text).join(asked.withColumnRenamed("id", key), key, "left")
+    beside = beside.select(F.when(F.col("asked").isNotNull(), F.col(text)).alias("text"), "asked")
     same = W.partitionBy("string")
     shared = (
-        _single_strings(texts.join(asked, "id"), length)
+        _single_strings(beside, length)
         .withColumns({"n": F.count("*").over(same), "known": F.max("again").over(same)}).where("(n > 1 or known) and not again")
     )
     edges = shared.groupBy("whole").agg(F.min("place").alias("low"), F.max("place").alias("high"))
@@ -164,5 +169,5 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return [pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)]
 
     found = repeated_spans(docs, key, text, length)
-    joined = docs.join(found.withColumnRenamed("id", key), key, "left")
-    return add_columns(joined, [text, "spans"], "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", lambda: work).drop("spans")
+    joined = docs.join(found.toDF(key, "_repeats"), key, "left")
+    return add_columns(joined, [text, "_repeats"], "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", lambda: work).drop("_repeats")
