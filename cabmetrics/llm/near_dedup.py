@@ -150,6 +150,19 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """One document of every class, the one with the least key; all columns stay."""
-    kept = classes(docs, key, text, **options).where(F.col(key) == F.col("class_id")).select(key)
-    return docs.join(kept, key, "left_semi")
+    """One document of every class, the one with the least key; all columns stay.
+
+    Repeated rows of one key and text count once. Different texts under one key
+    all stay if that key stays. Rows without a key stay, exact copies among them
+    once.
+    """
+    kept = saved(
+        classes(docs, key, text, **options).where(F.col(key) == F.col("class_id"))
+        .groupBy(key).agg((F.count("*") > 1).alias("repeated"))
+    )
+
+    def rows(which: str) -> DataFrame:
+        return docs.join(kept.where(which).select(key), key, "left_semi").select(docs.columns)
+
+    odd = rows("repeated").union(docs.where(F.col(key).isNull()))
+    return rows("not repeated").union(odd.dropDuplicates([key, text]))
