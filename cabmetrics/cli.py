@@ -36,7 +36,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                    "correction_audit"]),
         (modelling, ["fare_model_features", "scaled_fare_features", "fit_linear_fare_model",
                      "linear_fare_fit_metrics", "forest_feature_importance",
-                     "score_trips_with_saved_model", "predicted_vs_actual", "residual_histogram",
+                     "score_trips", "score_trips_with_saved_model", "predicted_vs_actual", "residual_histogram",
                      "train_test_split", "train_fare_models", "tune_forest_hyperparameters"]),
         (analysis, ["trip_analysis_reports", "end_to_end_refresh"]),
         (streams, ["stream_ingest_trips", "stream_trips_per_hour", "stream_quality_report",
@@ -55,10 +55,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="where to store the result (a new folder)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--model", help="folder of a stored fare model, for score_trips")
     args = parser.parse_args(argv)
+    if (args.job == "score_trips") != bool(args.model):
+        parser.error("--model goes with score_trips, which needs it")
 
     spark = SparkSession.builder.appName(f"cabmetrics-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, *([args.model] if args.model else []))
     if args.output:
         writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":

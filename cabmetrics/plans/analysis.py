@@ -12,11 +12,10 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.models import fare
+from cabmetrics.models import diagnostics, fare
 from cabmetrics.models.features import fare_model_features
 from cabmetrics.operators import distributions, reports, sampling
 from cabmetrics.plans.common import CURATED_TABLE, feed_path
@@ -35,54 +34,58 @@ def _store(df: DataFrame, root: str, name: str) -> tuple[str, int, str]:
     return name, df.sparkSession.read.parquet(path).count(), path
 
 
-def run_analysis(spark: SparkSession, curated: DataFrame, out_root: str, with_models: bool = True) -> list[tuple]:
-    """Compute every report (and the fare models) over ``curated``; store each.
+def run_analysis(spark: SparkSession, trips: DataFrame, out_root: str, with_models: bool = True) -> list[tuple]:
+    """Compute every report (and the fare models) over ``trips``; store each.
 
-    The curated rows are kept in memory (spilling to disk) while the reports
-    run, so the table is read once rather than once per report; a lost
-    executor's blocks are recomputed from the table.
+    ``trips`` is a stored table: every report reads only the columns it
+    needs.  The best model on the held-out trips is stored with its feature
+    weights, a sample of predicted and actual fares, and its residuals there.
     """
-    trips = curated.persist(StorageLevel.MEMORY_AND_DISK)
     outputs = []
-    try:
-        builders = {
-            "profile": lambda: reports.dataset_profile(trips),
-            "summary_stats": lambda: distributions.summary_stats(trips, SUMMARY_COLUMNS),
-            "hourly_profile": lambda: reports.hourly_profile(trips),
-            "weekday_profile": lambda: reports.weekday_profile(trips),
-            "trips_by_hour": lambda: reports.trips_by_hour(trips),
-            "trips_by_weekday": lambda: reports.trips_by_weekday(trips),
-            "weekday_hour_demand": lambda: reports.weekday_hour_demand(trips),
-            "hourly_revenue": lambda: reports.hourly_revenue(trips),
-            "top_revenue_hours": lambda: reports.top_revenue_hours(trips, 5),
-            "peak_demand_hours": lambda: reports.peak_demand_hours(trips, 3),
-            "histograms": lambda: distributions.histogram(trips, HISTOGRAM_COLUMNS, 50),
-            "plot_sample": lambda: sampling.sample_to_size(
-                trips.select("trip_id", "trip_distance", "fare_amount"), 10_000
-            ),
-        }
-        # The reports are small independent jobs; submitting a few at a time
-        # keeps the cluster busy while each one's last stage finishes.
-        with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
-            done = pool.map(lambda item: _store(item[1](), out_root, item[0]), builders.items())
-            outputs += [("analysis", *row) for row in done]
-        if with_models:
-            checkpoint_root(spark)
-            rows = fare_model_features(trips)
-            labelled = sampling.label_split(rows, (0.8, 0.2), 42).checkpoint()
-            train = labelled.filter(F.col("split") == "train").drop("split")
-            test = labelled.filter(F.col("split") == "test").drop("split")
-            comparison = fare.compare_models(
-                spark,
-                train,
-                test,
-                [(fare.LINEAR, fare.linear_pipeline()), (fare.FOREST, fare.forest_pipeline())],
-                model_root=work_path(spark, "models"),
-                run_table=work_path(spark, "run_log"),
-            )
-            outputs.append(("models", *_store(comparison, out_root, "model_comparison")))
-    finally:
-        trips.unpersist()
+    builders = {
+        "profile": lambda: reports.dataset_profile(trips),
+        "summary_stats": lambda: distributions.summary_stats(trips, SUMMARY_COLUMNS),
+        "hourly_profile": lambda: reports.hourly_profile(trips),
+        "weekday_profile": lambda: reports.weekday_profile(trips),
+        "trips_by_hour": lambda: reports.trips_by_hour(trips),
+        "trips_by_weekday": lambda: reports.trips_by_weekday(trips),
+        "weekday_hour_demand": lambda: reports.weekday_hour_demand(trips),
+        "hourly_revenue": lambda: reports.hourly_revenue(trips),
+        "top_revenue_hours": lambda: reports.top_revenue_hours(trips, 5),
+        "peak_demand_hours": lambda: reports.peak_demand_hours(trips, 3),
+        "histograms": lambda: distributions.histogram(trips, HISTOGRAM_COLUMNS, 50),
+        "plot_sample": lambda: sampling.sample_to_size(
+            trips.select("trip_id", "trip_distance", "fare_amount"), 10_000
+        ),
+    }
+    # The reports are small independent jobs; submitting a few at a time
+    # keeps the cluster busy while each one's last stage finishes.
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        done = pool.map(lambda item: _store(item[1](), out_root, item[0]), builders.items())
+        outputs += [("analysis", *row) for row in done]
+    if with_models:
+        checkpoint_root(spark)
+        rows = fare_model_features(trips)
+        labelled = sampling.label_split(rows, (0.8, 0.2), 42).checkpoint()
+        train = labelled.filter(F.col("split") == "train").drop("split")
+        test = labelled.filter(F.col("split") == "test").drop("split")
+        comparison, models = fare.fit_and_compare(
+            spark,
+            train,
+            test,
+            [(fare.LINEAR, fare.linear_pipeline()), (fare.FOREST, fare.forest_pipeline())],
+            model_root=work_path(spark, "models"),
+            run_table=work_path(spark, "run_log"),
+        )
+        best = models[comparison.filter("is_best").first()["model"]]
+        scored = fare.score(best, test)
+        for name, frame in {
+            "model_comparison": comparison,
+            "best_model_features": fare.feature_weights(spark, best),
+            "best_model_predictions": diagnostics.predicted_vs_actual(scored, 0.01),
+            "best_model_residuals": diagnostics.residual_histogram(scored, 50),
+        }.items():
+            outputs.append(("models", *_store(frame, out_root, name)))
     return outputs
 
 

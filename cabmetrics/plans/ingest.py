@@ -30,7 +30,7 @@ from cabmetrics.sources.csv_drops import read_trips_csv as parse_csv
 from cabmetrics.sources.csv_drops import read_trips_csv_by_file, write_csv_drops
 from cabmetrics.sources.fallback import read_with_fallback
 from cabmetrics.sources.feed import conform_trips, read_trip_feed
-from cabmetrics.storage.tables import WriteCheck, publish_table, read_table_name
+from cabmetrics.storage.tables import WriteCheck, point_name, publish_table, read_table_name, write_partitioned
 
 CSV_COLUMNS = [*TRIP_COLUMNS, *DERIVED_COLUMNS]
 
@@ -60,14 +60,24 @@ def ingest(
     The audit is observed on the raw rows as they stream into the write, so
     the raw input is read once for audit, retention and write together.  The
     verdicts never stop the run; only a mismatch between written and stored
-    rows does.  Each run writes a fresh folder under ``table_root``.
+    rows does.  Each run writes a fresh folder under ``table_root``.  The
+    verdicts and retention figures stay readable afterwards as
+    ``<table_name>_verdicts`` and ``<table_name>_retention``.
+
+    The stored table always has all curated columns; the result's ``table``
+    has the given ``columns``.
     """
     audit = Observation(f"audit_{uuid.uuid4().hex[:8]}")
     observed = trips.observe(audit, *quality.audit_metrics())
-    curated = curate(observed).select(*columns)
-    location = f"{table_root.rstrip('/')}/{uuid.uuid4().hex}"
+    curated = curate(observed).select(*CURATED_COLUMNS)
+    version = uuid.uuid4().hex
+    location = f"{table_root.rstrip('/')}/{version}"
     check = publish_table(spark, curated, table_name, location)
     verdicts, kept = quality.audit_frames(spark, audit.get)
+    for name, frame in (("verdicts", verdicts), ("retention", kept)):
+        path = f"{table_root.rstrip('/')}/{name}/{version}"
+        write_partitioned(frame.coalesce(1), path, by=None, mode="errorifexists")
+        point_name(spark, f"{table_name}_{name}", path)
     table = read_table_name(spark, table_name).select(*columns)
     return IngestResult(table, verdicts, kept, check, location, source)
 
@@ -87,8 +97,8 @@ def ingest_parquet_feed(
 def ingest_csv_drops(
     spark: SparkSession, csv_path: str, table_name: str = CURATED_TABLE, table_root: str | None = None
 ) -> IngestResult:
-    """Ingest vendor CSV drops under ``csv_path`` (no trip ids) into ``table_name``."""
-    trips = parse_csv(spark, csv_path)
+    """Ingest vendor CSV drops under ``csv_path`` into ``table_name``, where their trip ids are null."""
+    trips = parse_csv(spark, csv_path).withColumn("trip_id", F.lit(None).cast("bigint"))
     return ingest(spark, trips, table_name, _root(spark, table_name, table_root), CSV_COLUMNS, "csv")
 
 

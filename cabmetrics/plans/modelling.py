@@ -52,13 +52,21 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare.feature_importance(spark, model)
 
 
+def scored_with_stored_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Every modelling row with the prediction of the model stored at ``model_path``."""
+    return fare.score(fare.load_model(model_path), model_rows(spark, data_dir))
+
+
+def score_trips(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Actual and predicted fares under a model that an earlier job stored."""
+    return scored_with_stored_model(spark, data_dir, model_path).select("trip_id", LABEL, "prediction")
+
+
 def scored_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear model, save it, load it back and score every modelling row."""
-    rows = model_rows(spark, data_dir)
-    model = fare.fit(fare.linear_pipeline(), rows)
+    model = fare.fit(fare.linear_pipeline(), model_rows(spark, data_dir))
     path = fare.save_model(model, fresh_path(spark, "models", fare.LINEAR))
-    loaded = fare.load_model(path)
-    return fare.score(loaded, rows)
+    return scored_with_stored_model(spark, data_dir, path)
 
 
 def score_trips_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,13 @@ def write_csv_drops(lines: DataFrame, path: str, part_lines: int = 100_000) -> N
 
     Each drop becomes a folder ``<path>/file_name=<name>/`` of parts of at most
     ``part_lines`` lines in ``line_no`` order, so a large drop is written and
-    read by many tasks.  Every part opens with the drop's first line.
+    read by many tasks.  Every part opens with the drop's first line.  A line
+    of spaces is a row whose one field is blank; it gets a trailing comma,
+    because readers skip lines that are all space.
     """
+    line = F.when(F.col("line").rlike(r"^[\x01-\x20]+$"), F.concat("line", F.lit(","))).otherwise(F.col("line"))
     rows = lines.select(
-        "file_name", F.floor((F.col("line_no") - 1) / part_lines).cast("int").alias("part"), "line_no", "line"
+        "file_name", F.floor((F.col("line_no") - 1) / part_lines).cast("int").alias("part"), "line_no", line.alias("line")
     )
     parts = rows.filter("part > 0").select("file_name", "part").distinct()
     first = rows.filter("line_no = 1").select("file_name", "line_no", "line")
@@ -69,7 +72,7 @@ def _typed() -> list[Column]:
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Parse CSV drops under the declared schema, binding columns by position.
 
-    The first line of each file is skipped unread; blank lines give no row;
+    The first line of each file is skipped unread; empty lines give no row;
     missing trailing fields and fields that fail to parse are null; fields
     past the 18th are ignored.  Text is kept as written.  A missing path raises
     ``AnalysisException`` at once, before any row is read.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cabmetrics.schema import PARTITION_COLUMN
 
 DEFAULT_FORMAT = "parquet"
+#: View property that holds the folder a published name points at.
+LOCATION_PROPERTY = "cabmetrics.location"
 
 
 def write_partitioned(
@@ -45,9 +47,9 @@ def write_partitioned(
         writer = writer.partitionBy(*([by] if isinstance(by, str) else by))
     writer.save(path)
     rows = int(obs.get["rows"])
-    if by and not rows and mode == "overwrite":
+    if by and not rows and mode != "append":
         # No partition folder was written, so an empty file keeps the columns.
-        df.limit(0).write.mode(mode).format(fmt).save(path)
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").format(fmt).save(path)
     return rows
 
 
@@ -85,18 +87,26 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     """The storage location the catalog gives for ``name``, or None if absent."""
     if not _table_exists(spark, name):
         return None
+    for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        if row["key"] == LOCATION_PROPERTY:
+            return row["value"]
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"] if rows else None
 
 
-def _repoint(spark: SparkSession, name: str, path: str, fmt: str, partitioned: bool) -> None:
-    """Point ``name`` at ``path``; files of the previous location are kept."""
-    if _table_exists(spark, name):
+def point_name(spark: SparkSession, name: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Make ``name`` a view of the table stored at ``path``; older files are kept.
+
+    Replacing a view is one change in the catalog, so readers see the old
+    contents or the new ones, and a failure leaves the old ones.  Only a name
+    that :func:`register_table` made has to be dropped first.
+    """
+    if _table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW":
         # The catalog entry is external, so dropping it leaves its files.
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    if partitioned and any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{LOCATION_PROPERTY}' = '{path}') AS SELECT * FROM {fmt}.`{path}`"
+    )
 
 
 @dataclass(frozen=True)
@@ -152,7 +162,7 @@ def publish_table(
     check = reconcile_write(spark, written, version_path, fmt)
     if not check.matches:
         raise WriteMismatch(check)
-    _repoint(spark, name, version_path, fmt, partitioned=bool(by))
+    point_name(spark, name, version_path, fmt)
     return check
 
 
@@ -195,5 +205,5 @@ def evolve_table(
     check = reconcile_write(spark, written, new_path, fmt)
     if not check.matches:
         raise WriteMismatch(check)
-    _repoint(spark, name, new_path, fmt, partitioned=False)
+    point_name(spark, name, new_path, fmt)
     return read_table_name(spark, name)

@@ -72,12 +72,17 @@ class SnapshotSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         out = self.transform(batch) if self.transform else batch
-        if self.key:
-            prev = self._previous(spark, batch_id)
-            if prev is not None:
-                kept = prev.join(out.select(*self.key), self.key, "left_anti")
-                out = kept.unionByName(out)
-        out.write.mode("overwrite").parquet(_snapshot_path(self.path, batch_id))
+        prev = self._previous(spark, batch_id) if self.key else None
+        if prev is None:
+            out.write.mode("overwrite").parquet(_snapshot_path(self.path, batch_id))
+            return
+        # The changed rows are used twice below, but must be computed once.
+        changed = out.persist()
+        try:
+            kept = prev.join(changed.select(*self.key), self.key, "left_anti")
+            kept.unionByName(changed).write.mode("overwrite").parquet(_snapshot_path(self.path, batch_id))
+        finally:
+            changed.unpersist()
 
 
 # Streaming aggregates here keep a few thousand keys at most (hours, zones,

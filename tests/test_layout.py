@@ -38,3 +38,12 @@ def test_large_drop_is_split_and_numbers_are_read_strictly(spark, tmp_path):
     read = read_trips_csv(spark, str(tmp_path / "drops")).collect()
     assert sorted(str(r.trip_distance) for r in read) == ["1.5", "20.0", "None", "None", "None", "nan"]
     assert {(r[6], r.fare_amount) for r in read} == {("x\\", 7.5)}
+
+
+def test_line_of_spaces_is_a_row_and_an_empty_line_is_not(spark, tmp_path):
+    # Lines made up for the test.
+    lines = ["header", "   ", "", "\t", "2,2026-03-01 10:00:00"]
+    rows = spark.createDataFrame([("a.csv", k, line) for k, line in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    write_csv_drops(rows, str(tmp_path / "drops"))
+    read = [tuple(r) for r in read_trips_csv(spark, str(tmp_path / "drops")).collect()]
+    assert sorted(sum(v is not None for v in r) for r in read) == [0, 0, 2]

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from cabmetrics.operators import merge
-from cabmetrics.plans.storage import merge_into
+from cabmetrics.plans.storage import merge_into, merge_trip_corrections
 from tests.rows import CONFORMED_DDL, trip
 
 T0 = dt.datetime(2026, 4, 1, 8, 0)
@@ -73,3 +73,11 @@ def test_correction_audit_pairs_latest_with_replaced(spark):
     assert got[3]["previous_received_at"] == later and got[3]["latest_received_at"] == latest
     # NaN sorts above every number and null below, so the NaN record is the later one.
     assert got[4]["previous_fare"] is None and math.isnan(got[4]["latest_fare"])
+
+
+def test_merging_the_feed_again_changes_nothing(spark, sf0001):
+    before = spark.catalog.listTables()
+    first = sorted(map(str, merge_trip_corrections(spark, sf0001).collect()))
+    made = len(spark.catalog.listTables())
+    assert sorted(map(str, merge_trip_corrections(spark, sf0001).collect())) == first
+    assert len(spark.catalog.listTables()) == made >= len(before)

@@ -62,3 +62,27 @@ def test_write_check_mismatch_is_an_error():
     check = tables.WriteCheck(10, 9)
     assert not check.matches
     assert "wrote 10" in str(WriteMismatch(check))
+
+
+def test_failed_switch_keeps_the_previous_table_readable(spark, tmp_path):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    df = spark.range(21).withColumn("pickup_day_of_week", (F.col("id") % 7 + 1).cast("int"))
+    tables.publish_table(spark, df, name, _dir(tmp_path, "a"))
+    before = spark.table(name)
+    with pytest.raises(Exception):
+        tables.point_name(spark, name, _dir(tmp_path, "missing"))
+    assert spark.table(name).count() == 21
+    tables.publish_table(spark, df.filter("id < 5"), name, _dir(tmp_path, "b"))
+    assert tables.table_location(spark, name) == _dir(tmp_path, "b")
+    # A frame read before the switch keeps its rows.
+    assert before.count() == 21 and spark.table(name).count() == 5
+
+
+def test_name_of_a_registered_table_can_be_pointed_elsewhere(spark, tmp_path):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    spark.range(3).write.parquet(_dir(tmp_path, "a"))
+    spark.range(4).write.parquet(_dir(tmp_path, "b"))
+    assert tables.register_table(spark, name, _dir(tmp_path, "a"), partitioned=False)
+    assert tables.table_location(spark, name).endswith("/a")
+    tables.point_name(spark, name, _dir(tmp_path, "b"))
+    assert spark.table(name).count() == 4
