@@ -5,9 +5,11 @@ shingle's weight in its text; each arrival falls into a random register, and a
 register keeps its earliest one. Two texts agree in a register with the
 probability Jaccard similarity of their weighted shingles. Arrivals later than
 the latest register of a text change nothing, so each process ends early.
-Registers are grouped into bands; texts that agree in a whole band are compared
-with the band's leaders, and pairs whose shingle sets have a Jaccard similarity of
-at least the threshold are linked. Linked texts form a class.
+Registers are grouped into bands, and texts that agree in a whole band are
+candidates. Candidates whose shingle sets have a Jaccard similarity of at least
+the threshold are linked, and linked texts form a class. Each band's texts are
+first compared with two leaders, which joins most of a large group; then all
+candidates that are still in different classes are compared, block by block.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from cabmetrics.llm.text import add_columns, mix, range_hashes, saved, text_bloc
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
+#: About so many texts and shingles of a band are compared with each other at once.
+SLOT_TEXTS, SLOT_SHINGLES = 500, 1_000_000
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
 
@@ -60,7 +64,7 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int
 
 
 def _band_keys(texts: pa.Array) -> list[pa.Array]:
-    """The band keys of each text; none for a text without words."""
+    """The band keys of each text, none for a text without words, and its number of distinct shingles."""
     rows, hashes, counts = shingles(texts)
     kept, dense = np.unique(rows, return_inverse=True)
     keys = np.zeros((len(kept), BANDS), np.uint64)
@@ -75,7 +79,8 @@ def _band_keys(texts: pa.Array) -> list[pa.Array]:
             keys[a : a + n, band] = key
     has = np.bincount(kept, minlength=len(texts)) if len(kept) else np.zeros(len(texts), int)
     offsets = np.append(0, np.cumsum(has * BANDS))
-    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.ravel().view(np.int64)))]
+    sizes = pa.array(np.bincount(rows, minlength=len(texts)), pa.int64())
+    return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.ravel().view(np.int64))), sizes]
 
 
 def _jaccard(left: pa.Array, right: pa.Array) -> list[pa.Array]:
@@ -111,24 +116,86 @@ def connected(edges: DataFrame) -> DataFrame:
     return now.select(F.col("a").alias("node"), F.col("b").alias("least")).union(now.select("b", "b").distinct())
 
 
+def _links(table: pa.Table, threshold: float) -> pa.Table:
+    """Pairs of similar texts that join the classes of one block; slots that have met before are not compared within."""
+    rows, hashes, _ = shingles(table["text"].combine_chunks())
+    sizes = np.bincount(rows, minlength=len(table))
+    edges = np.append(0, np.cumsum(sizes))
+    values, shingle = np.unique(hashes, return_inverse=True)
+    label = table["class"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    slot, met = table["slot"].to_numpy(), table["step"][0].as_py() > 0
+    held, one, other = np.zeros(len(values), bool), [], []
+    for k in range(len(table) - 1):
+        later = slice(k + 1, None)
+        open_ = (label[later] != label[k]) & (np.minimum(sizes[later], sizes[k]) >= threshold * np.maximum(sizes[later], sizes[k]))
+        if met:
+            open_ &= slot[later] != slot[k]
+        if not open_.any():
+            continue
+        mine = shingle[edges[k] : edges[k + 1]]
+        held[mine] = True
+        common = np.diff(np.append(0, np.cumsum(held[shingle[edges[k + 1] :]]))[edges[later] - edges[k + 1]])
+        held[mine] = False
+        similar = np.flatnonzero(open_ & (common / np.maximum(sizes[later] + sizes[k] - common, 1) >= threshold)) + k + 1
+        joined, at = np.unique(label[similar], return_index=True)
+        one += [k] * len(at)
+        other += similar[at].tolist()
+        label[np.isin(label, joined)] = label[k]
+    ids = table["id"].combine_chunks()
+    return pa.table({"a": ids.take(pa.array(one, pa.int64())), "b": ids.take(pa.array(other, pa.int64()))})
+
+
+def _join_separate(rows: DataFrame, members: DataFrame, least: DataFrame, threshold: float) -> DataFrame:
+    """Join the classes ``least`` by all similar pairs of ``members`` of one band.
+
+    A band's texts are dealt into slots of bounded size. Each slot is compared
+    within itself, then with the slots 1, 2 to 3, 4 to 7 and so on places further,
+    around to all of them. Bands whose texts are all in one class drop out in between.
+    """
+    slots = F.ceil(F.greatest(F.col("n") / SLOT_TEXTS, F.col("shingles") / SLOT_SHINGLES))
+    members = saved(members.select("band", "id", slots.alias("slots"), F.pmod(F.xxhash64("id", "band"), slots).alias("slot")))
+    kind = members.schema["id"].dataType.simpleString()
+    farthest = (members.agg(F.max("slots")).first()[0] or 0) // 2
+    first, last = 0, 0
+    while first <= farthest:
+        labelled = saved(
+            members.where(F.floor(F.col("slots") / 2) >= first).join(least.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("class", F.coalesce("least", "id")).drop("least")
+        )
+        several = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        steps = labelled.join(several.select("band"), "band").withColumn(
+            "step", F.explode(F.sequence(F.lit(first), F.least(F.lit(last), F.floor(F.col("slots") / 2))))
+        )
+        # A block is a slot and the one that many steps further.
+        dealt = steps.withColumn("block", F.explode(F.array_distinct(F.array("slot", F.pmod(F.col("slot") - F.col("step"), "slots")))))
+        blocks = dealt.join(rows.select("id", "text"), "id").groupBy("band", "step", "block")
+        links = saved(blocks.applyInArrow(lambda table: _links(table, threshold), f"a {kind}, b {kind}"))
+        if not links.isEmpty():
+            least = connected(links.union(least.select("node", "least")))
+        first, last = last + 1, 2 * last + 1
+    return least
+
+
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, broadcast_keys: int = 4_000_000) -> DataFrame:
     """One row ``(key, class_id)`` per document; a class is named by its least key.
 
     Exact copies are one text from the start. Every other text is compared with
-    the two leaders of each band it shares, so a large group costs a few
-    comparisons per text rather than all pairs. Texts without words, null and empty
+    the two leaders of each band it shares, which joins most of a large group at a
+    few comparisons per text. Candidates that are still in different classes are
+    then all compared. Texts without words, null and empty
     ones included, are classes of their own. The keys of the texts to compare are
     broadcast if there are at most ``broadcast_keys``, and shuffled otherwise. Keys must be unique and not null.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("content"))
-    banded = add_columns(rows, ["text"], "bands array<bigint>", lambda: _band_keys)
-    banded = saved(banded.select("id", F.when(F.size("bands") > 0, F.col("content")).alias("content"), "bands"))
+    banded = add_columns(rows, ["text"], "bands array<bigint>, size bigint", lambda: _band_keys)
+    banded = saved(banded.select("id", F.when(F.size("bands") > 0, F.col("content")).alias("content"), "bands", "size"))
     texts = banded.where("content is not null").groupBy("content").agg(F.min("id").alias("id"))
     first = banded.join(texts.select("id"), "id", "left_semi")
-    bands = first.select("id", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(
-        F.min_by("id", F.xxhash64("id")).alias("one"), F.max_by("id", F.xxhash64("id")).alias("other"), F.count("*").alias("n")
-    ).where("n > 1")
+    bands = first.select("id", "size", F.explode("bands").alias("band"))
+    leaders = saved(bands.groupBy("band").agg(
+        F.min_by("id", F.xxhash64("id")).alias("one"), F.max_by("id", F.xxhash64("id")).alias("other"),
+        F.count("*").alias("n"), F.sum("size").alias("shingles"),
+    ).where("n > 1"))
     pairs = saved(
         bands.join(leaders.select("band", F.explode(F.array("one", "other")).alias("leader")), "band")
         .where("id <> leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
@@ -143,6 +210,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     )
     similar = add_columns(sides, ["left", "right"], "similarity double", lambda: _jaccard).where(F.col("similarity") >= threshold)
     least = connected(similar.select("a", "b"))
+    others = bands.join(leaders.where("n > 3"), "band").where("id <> one AND id <> other")  # leaders have met their whole band
+    least = _join_separate(rows, others, least, threshold)
     named = texts.join(least, texts["id"] == least["node"], "left").select("content", F.coalesce("least", "id").alias("class_id"))
     return banded.select("id", "content").join(named, "content", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")
