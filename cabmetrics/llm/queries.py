@@ -9,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import chat, decontamination, fingerprints, language_id, near_dedup, pieces, quality, repeats, secrets, toxicity
-from cabmetrics.llm.text import add_columns
+from cabmetrics.llm import (
+    chat, decontamination, fingerprints, language_id, near_dedup, nearest, pieces, quality, repeats, secrets, toxicity,
+    vector_codes, whitening,
+)
+from cabmetrics.llm.text import add_columns, saved
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -128,3 +131,32 @@ def compared_fingerprints(versions: DataFrame) -> DataFrame:
         fingerprints.written(F.col("edited_cells")).alias("edited_fingerprint"),
         F.get("near", F.lit(0)).alias("near_edited"), F.get("near", F.lit(1)).alias("near_next"),
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the directions of the largest variances, one row each."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    n, explained, error = (model.n, model.explained, model.identity_error) if model else (0, [], 0.0)
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), F.col("deviation").cast("long"),
+        "whitened", F.get(F.lit(explained).cast("array<double>"), "at").alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, and the error of all vectors with its label."""
+    coded, codebooks = vector_codes.compress(read(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    coded = saved(coded)
+    errors = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error"))).withColumnRenamed("label", "same")
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products with every fiftieth one."""
+    found = nearest.search(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("question").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
