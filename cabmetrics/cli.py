@@ -23,14 +23,16 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module, names in (
         (ingest, ["conform_trips_parquet", "read_trips_csv", "enrich_trips", "quality_report",
-                  "retention_report", "file_quality_report", "vendor_drop_quality", "quarantine_bad_rows",
+                  "retention_report", "file_quality_report", "vendor_drop_quality", "drop_parse_failures",
+                  "quarantine_bad_rows",
                   "ingest_trips_parquet", "ingest_trips_csv", "ingest_with_fallback"]),
         (reports, ["curated_table_profile", "hourly_profile", "weekday_profile", "trips_by_hour",
                    "trips_by_weekday", "weekday_hour_demand", "daily_trip_summary", "hourly_revenue",
                    "top_revenue_hours", "peak_demand_hours", "trip_preview", "trip_histograms",
                    "trip_summary_stats", "trip_summary_stats_exact", "hourly_fare_percentiles",
                    "pickup_zone_demand", "top_pickup_zones", "borough_flow_matrix", "sample_to_size",
-                   "sample_fraction", "daily_zone_demand", "late_arrival_report"]),
+                   "sample_fraction", "daily_zone_demand", "late_arrival_report", "forecast_zone_demand",
+                   "zone_hour_balance"]),
         (storage, ["write_partitioned_overwrite", "write_evolving_schema", "read_curated_by_name",
                    "reconcile_write", "reconcile_file_loads", "merge_trip_corrections",
                    "correction_audit"]),

@@ -100,3 +100,25 @@ def daily_zone_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_date", "pickup_zone_id")
     )
+
+
+def zone_hour_balance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips that start and that end per zone and hour of the day, and the difference.
+
+    One scan: every trip counts as a pickup in its first zone and hour and as a drop-off
+    in its last, added up inside each task. A null zone id is a zone of its own.
+    """
+    ends = F.array(
+        F.struct(F.col("pickup_zone_id").alias("zone_id"), F.hour("pickup_ts").alias("hour_of_day"), F.lit(1).alias("starts")),
+        F.struct(F.col("dropoff_zone_id").alias("zone_id"), F.hour("dropoff_ts").alias("hour_of_day"), F.lit(0).alias("starts")),
+    )
+    counted = (
+        trips.select(F.inline(ends))
+        .groupBy("zone_id", "hour_of_day")
+        .agg(F.sum("starts").alias("pickups"), F.sum(1 - F.col("starts")).alias("dropoffs"))
+    )
+    lookup = zones.select(F.col("location_id").alias("zone_id"), "borough", "zone_name").dropDuplicates(["zone_id"])
+    return counted.join(lookup, "zone_id", "left").select(
+        F.col("zone_id").cast("int").alias("zone_id"), "hour_of_day", "borough", "zone_name", "pickups", "dropoffs",
+        (F.col("dropoffs") - F.col("pickups")).alias("net_arrivals"),
+    )

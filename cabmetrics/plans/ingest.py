@@ -27,7 +27,8 @@ from cabmetrics.plans.common import (
 from cabmetrics.schema import CURATED_COLUMNS, DERIVED_COLUMNS, TRIP_COLUMNS
 from cabmetrics.session import fresh_path, work_path
 from cabmetrics.sources.csv_drops import read_trips_csv as parse_csv
-from cabmetrics.sources.csv_drops import read_trips_csv_by_file, write_csv_drops
+from cabmetrics.sources.csv_drops import drop_parse_failures as parse_failures
+from cabmetrics.sources.csv_drops import read_drop_fields, read_trips_csv_by_file, write_csv_drops
 from cabmetrics.sources.fallback import read_with_fallback
 from cabmetrics.sources.feed import conform_trips, read_trip_feed
 from cabmetrics.storage.tables import WriteCheck, point_name, publish_table, read_table_name, write_partitioned
@@ -198,3 +199,9 @@ def vendor_drop_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-rule audit per vendor CSV drop, after parsing by position."""
     rows = read_trips_csv_by_file(spark, materialize_csv_drops(spark, data_dir))
     return quality.file_quality_report(rows, file_col="file_name")
+
+
+def drop_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor CSV drop and column, the share of non-empty fields that failed to parse."""
+    fields = read_drop_fields(spark, materialize_csv_drops(spark, data_dir))
+    return parse_failures(fields, lines(spark, data_dir))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cabmetrics.operators import distributions, reports, sampling, zones
+from cabmetrics.operators import distributions, forecast, reports, sampling, zones
 from cabmetrics.operators.arrivals import late_arrival_report as arrival_delays
 from cabmetrics.plans.common import conformed_trips, curated_trips
 from cabmetrics.plans.common import zones as zone_lookup
@@ -129,3 +131,16 @@ def daily_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: late rows and arrival delays, to size streaming lateness bounds."""
     return arrival_delays(conformed_trips(spark, data_dir, keep=("source_file", "received_at")))
+
+
+def zone_hour_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that start against trips that end, per named zone and hour of the day."""
+    return zones.zone_hour_balance(curated_trips(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def forecast_zone_demand(
+    spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2026, 3, 25), horizon: int = 168
+) -> DataFrame:
+    """Forecast and actual pickups of every zone for each hour of the week from ``start`` on."""
+    trips = curated_trips(spark, data_dir)
+    return forecast.forecast_zone_demand(trips, zone_lookup(spark, data_dir), start, horizon)

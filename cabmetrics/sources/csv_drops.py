@@ -88,3 +88,39 @@ def read_trips_csv_by_file(spark: SparkSession, path: str) -> DataFrame:
     """
     schema = T.StructType(_as_written(TRIP_SCHEMA).fields + [T.StructField("file_name", T.StringType())])
     return csv_reader(spark).schema(schema).csv(path).select(*_typed(), "file_name")
+
+
+def read_drop_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of the drops as ``file_name``, ``raw`` and ``parsed``, both with the 18 trip columns.
+
+    ``parsed`` is what :func:`read_trips_csv` gives; ``raw`` holds the fields as text, null
+    where empty or missing. Only lines with a field that failed are taken apart again.
+    """
+    fields = [*_as_written(TRIP_SCHEMA).fields, T.StructField("_line", T.StringType()), T.StructField("file_name", T.StringType())]
+    rows = csv_reader(spark).schema(T.StructType(fields)).option("columnNameOfCorruptRecord", "_line").csv(path)
+    text = ", ".join(f"{f.name} string" for f in TRIP_SCHEMA.fields)
+    again = F.from_csv("_line", text, {"escape": '"'})
+    raw = F.struct(*(F.coalesce(again[f.name], F.col(f.name).cast("string")).alias(f.name) for f in TRIP_SCHEMA.fields))
+    return rows.select("file_name", raw.alias("raw"), F.struct(*_typed()).alias("parsed"))
+
+
+def drop_parse_failures(fields: DataFrame, files: DataFrame) -> DataFrame:
+    """Filled and failed fields per drop of ``files`` and column, and the failed share.
+
+    ``fields`` are rows of :func:`read_drop_fields`. A field fails if it holds text but its
+    parsed value is null. Drops without rows have no filled fields and a null share.
+    """
+    counts = []
+    for f in TRIP_SCHEMA.fields:
+        filled = F.coalesce(F.col(f"raw.{f.name}") != "", F.lit(False))
+        counts.append(F.struct(
+            F.lit(f.name).alias("column_name"), F.count_if(filled).alias("filled_fields"),
+            F.count_if(filled & F.col(f"parsed.{f.name}").isNull()).alias("failed_fields"),
+        ))
+    per_file = fields.groupBy("file_name").agg(F.array(*counts).alias("counts"))
+    none = F.array(*(F.struct(F.lit(f.name).alias("column_name"), F.lit(0).cast("long").alias("filled_fields"), F.lit(0).cast("long").alias("failed_fields")) for f in TRIP_SCHEMA.fields))
+    return (
+        files.select("file_name").distinct().join(per_file, "file_name", "left")
+        .select("file_name", F.inline(F.coalesce("counts", none)))
+        .withColumn("failed_share", F.try_divide("failed_fields", "filled_fields"))
+    )
