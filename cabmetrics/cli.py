@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cabmetrics.plans import analysis, ingest, modelling, reports, storage, streams
 
 
+#: Jobs that need a stored model.
+SCORING = ("score_trips", "stream_score_drops")
+
+
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name."""
     out: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
@@ -39,10 +43,11 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (modelling, ["fare_model_features", "scaled_fare_features", "fit_linear_fare_model",
                      "linear_fare_fit_metrics", "forest_feature_importance",
                      "score_trips", "score_trips_with_saved_model", "predicted_vs_actual", "residual_histogram",
-                     "train_test_split", "train_fare_models", "tune_forest_hyperparameters"]),
+                     "train_test_split", "train_fare_models", "tune_forest_hyperparameters",
+                     "monitor_and_retrain", "predict_trip_durations"]),
         (analysis, ["trip_analysis_reports", "end_to_end_refresh"]),
         (streams, ["stream_ingest_trips", "stream_trips_per_hour", "stream_quality_report",
-                   "stream_zone_demand", "stream_revenue_with_watermark"]),
+                   "stream_zone_demand", "stream_revenue_with_watermark", "stream_score_drops"]),
     ):
         for name in names:
             out[name] = getattr(module, name)
@@ -57,10 +62,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="where to store the result (a new folder)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-    parser.add_argument("--model", help="folder of a stored fare model, for score_trips")
+    parser.add_argument("--model", help="folder of a stored fare model, for jobs that score")
     args = parser.parse_args(argv)
-    if (args.job == "score_trips") != bool(args.model):
-        parser.error("--model goes with score_trips, which needs it")
+    if (args.job in SCORING) != bool(args.model):
+        parser.error(f"--model goes with {' and '.join(SCORING)}, which need it")
 
     spark = SparkSession.builder.appName(f"cabmetrics-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir, *([args.model] if args.model else []))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmetrics.functions import is_rush_hour, is_weekend
@@ -34,8 +34,8 @@ def trim_outliers(curated: DataFrame) -> DataFrame:
     )
 
 
-def add_model_features(trimmed: DataFrame) -> DataFrame:
-    """The modelling columns plus weekend and rush-hour flags and the speed."""
+def add_model_features(trimmed: DataFrame, *keep: Column) -> DataFrame:
+    """The modelling columns plus weekend and rush-hour flags, the speed and the columns to ``keep``."""
     return trimmed.select(
         "trip_id",
         "trip_distance",
@@ -49,12 +49,13 @@ def add_model_features(trimmed: DataFrame) -> DataFrame:
         is_weekend("pickup_day_of_week").alias("is_weekend"),
         is_rush_hour("pickup_hour").alias("is_rush_hour"),
         (F.col("trip_distance") / (F.col("trip_duration_minutes") / F.lit(60.0))).alias("trip_speed_mph"),
+        *keep,
     )
 
 
-def fare_model_features(curated: DataFrame) -> DataFrame:
+def fare_model_features(curated: DataFrame, *keep: Column) -> DataFrame:
     """The fare-modelling table: trimmed curated trips with the model features."""
-    return add_model_features(trim_outliers(curated))
+    return add_model_features(trim_outliers(curated), *keep)
 
 
 def assembler(features: list[str] = FEATURES) -> VectorAssembler:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.models import diagnostics, fare
+from cabmetrics.models import diagnostics, duration, fare, monitoring
 from cabmetrics.models.features import fare_model_features as build_features
 from cabmetrics.models.features import scaled_features
 from cabmetrics.operators import sampling
@@ -14,6 +16,7 @@ from cabmetrics.schema import LABEL
 from cabmetrics.session import checkpoint_root, fresh_path, work_path
 
 SPLIT_SEED = 42
+ERRORS = "pickup_date date, n_rows bigint, rmse double, mae double, mean_error double, train_rmse double"
 
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +121,35 @@ def tune_forest_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame
     best, table = fare.tune_forest(spark, train)
     fare.save_model(best, fresh_path(spark, "models", "random_forest_tuned"))
     return table
+
+
+def monitor_and_retrain(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2026, 3, 16)) -> DataFrame:
+    """Daily errors, from ``cutoff`` on, of the linear model fitted before it; then refit on all trips.
+
+    The refitted model is stored under ``models/linear_regression_refitted``. Without trips
+    before the cutoff there is no model to watch and the result is empty.
+    """
+    rows = build_features(curated_trips(spark, data_dir), F.to_date("pickup_ts").alias("pickup_date"))
+    before = rows.where(F.col("pickup_date") < F.lit(cutoff))
+    if before.isEmpty():
+        errors = spark.createDataFrame([], ERRORS)
+    else:
+        errors = monitoring.daily_errors(fare.fit_linear(before), rows, cutoff)
+    if not rows.isEmpty():
+        fare.save_model(fare.fit_linear(rows), fresh_path(spark, "models", "linear_regression_refitted"))
+    return errors
+
+
+def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual duration of held-out trips, from what is known before they start.
+
+    The fitted model is stored under ``models/trip_duration``.
+    """
+    checkpoint_root(spark)
+    labelled = sampling.label_split(model_rows(spark, data_dir), (0.8, 0.2), SPLIT_SEED).checkpoint()
+    train, test = (labelled.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    if train.isEmpty():
+        return test.select("trip_id", duration.DURATION, F.lit(None).cast("double").alias("prediction")).limit(0)
+    model = fare.fit(duration.duration_pipeline(), train)
+    path = fare.save_model(model, fresh_path(spark, "models", "trip_duration"))
+    return fare.score(fare.load_model(path), test).select("trip_id", duration.DURATION, "prediction")

@@ -40,10 +40,10 @@ def write_csv_drops(lines: DataFrame, path: str, part_lines: int = 100_000) -> N
     )
 
 
-def csv_reader(spark: SparkSession):
+def csv_reader(spark: SparkSession, streaming: bool = False):
     """A CSV reader bound to the declared 18-column schema, by position."""
     return (
-        spark.read.schema(_as_written(TRIP_SCHEMA))
+        (spark.readStream if streaming else spark.read).schema(_as_written(TRIP_SCHEMA))
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("mode", "PERMISSIVE")
@@ -80,6 +80,14 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     return csv_reader(spark).csv(path).select(*_typed())
 
 
+def stream_trips_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """As :func:`read_trips_csv`, for drops that keep arriving under ``path``."""
+    reader = csv_reader(spark, streaming=True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(path).select(*_typed())
+
+
 def read_trips_csv_by_file(spark: SparkSession, path: str) -> DataFrame:
     """As :func:`read_trips_csv`, plus the ``file_name`` each row came from.
 

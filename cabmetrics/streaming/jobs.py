@@ -8,17 +8,22 @@ is counted or stored exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabmetrics.functions import epoch_seconds
+from cabmetrics.models.fare import load_model, score_curated
 from cabmetrics.operators.cleaning import clean_trips, curate
 from cabmetrics.operators.quality import audit_rules, rule_counts, verdict_rows
 from cabmetrics.schema import CURATED_COLUMNS, PARTITION_COLUMN
 from cabmetrics.sources.feed import conform_trips
 from cabmetrics.streaming.sinks import SnapshotSink, read_snapshot, run_to_end, start_with
 
-
+SCORED_COLUMNS = [
+    "vendor_id", "pickup_ts", "dropoff_ts", "pickup_zone_id", "dropoff_zone_id", "trip_distance", "fare_amount", "prediction",
+]
 
 def ingest_stream(raw: DataFrame, table_path: str, checkpoint: str):
     """Append each arrival, conformed, cleaned and enriched, to the curated table.
@@ -38,6 +43,27 @@ def ingest_stream(raw: DataFrame, table_path: str, checkpoint: str):
     return run_to_end(writer)
 
 
+def score_stream(trips: DataFrame, model_path: str, table_path: str, checkpoint: str):
+    """Append the fare that a stored model expects for every curated trip that arrives.
+
+    ``trips`` are arriving rows under the declared trip schema. The model is loaded, never
+    fitted, and its file sink stores each arrived trip exactly once across restarts.
+    """
+    scored = score_curated(load_model(model_path), curate(trips)).select(*SCORED_COLUMNS)
+    writer = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", table_path)
+    return run_to_end(writer)
+
+
+def read_appended(spark: SparkSession, table_path: str, schema: str | StructType) -> DataFrame:
+    """The rows that a stream has appended so far (none before its first arrival)."""
+    try:
+        return spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def trips_per_hour_stream(raw: DataFrame, result_path: str, checkpoint: str):
     """Kept trips and fare revenue per calendar hour of pickup, late rows included.
 
