@@ -29,7 +29,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         (ingest, ["conform_trips_parquet", "read_trips_csv", "enrich_trips", "quality_report",
                   "retention_report", "file_quality_report", "vendor_drop_quality", "drop_parse_failures",
                   "quarantine_bad_rows",
-                  "ingest_trips_parquet", "ingest_trips_csv", "ingest_with_fallback"]),
+                  "ingest_trips_parquet", "ingest_trips_csv", "ingest_with_fallback", "ingest_run_report"]),
         (reports, ["curated_table_profile", "hourly_profile", "weekday_profile", "trips_by_hour",
                    "trips_by_weekday", "weekday_hour_demand", "daily_trip_summary", "hourly_revenue",
                    "top_revenue_hours", "peak_demand_hours", "trip_preview", "trip_histograms",
@@ -45,7 +45,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                      "score_trips", "score_trips_with_saved_model", "predicted_vs_actual", "residual_histogram",
                      "train_test_split", "train_fare_models", "tune_forest_hyperparameters",
                      "monitor_and_retrain", "predict_trip_durations"]),
-        (analysis, ["trip_analysis_reports", "end_to_end_refresh"]),
+        (analysis, ["trip_analysis_reports", "end_to_end_refresh", "best_model_diagnostics"]),
         (streams, ["stream_ingest_trips", "stream_trips_per_hour", "stream_quality_report",
                    "stream_zone_demand", "stream_revenue_with_watermark", "stream_score_drops"]),
     ):

@@ -80,6 +80,8 @@ def scale_features(train: DataFrame, df: DataFrame, features: list[str] = FEATUR
 
 def scaled_features(df: DataFrame, features: list[str] = FEATURES, keep=("trip_id",)) -> DataFrame:
     """``keep`` columns plus ``s_<feature>`` = feature / its sample deviation (0 if none)."""
+    if df.isEmpty():
+        return df.select(*keep, *[F.lit(0.0).alias(f"s_{f}") for f in features])
     model = fit_scaling(df, features)
     arr = vector_to_array(F.col("scaled_features"))
     return model.transform(df).select(

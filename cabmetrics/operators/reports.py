@@ -8,7 +8,7 @@ in the plan (``TakeOrderedAndProject``) instead of sorting everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.functions import day_name
@@ -34,56 +34,61 @@ def dataset_profile(trips: DataFrame, ts: str = "pickup_ts") -> DataFrame:
     )
 
 
+def week_cells(trips: DataFrame) -> DataFrame:
+    """Trips and sums of fare, distance and duration per weekday and hour.
+
+    These at most 168 rows stand for the trips in every report by weekday or hour below,
+    so that one scan serves them all.
+    """
+    return _totals(trips, "pickup_day_of_week", "pickup_hour")
+
+
+def _totals(trips: DataFrame, *keys: str) -> DataFrame:
+    """Trips and sums per key, over curated trips (whose measures are never null) or :func:`week_cells`."""
+    sums = {"fares": "fare_amount", "miles": "trip_distance", "minutes": "trip_duration_minutes"}
+    counted = "fares" in trips.columns
+    return trips.groupBy(*keys).agg(
+        (F.sum("trip_count") if counted else F.count(F.lit(1))).alias("trip_count"),
+        *(F.sum(name if counted else column).alias(name) for name, column in sums.items()),
+    )
+
+
+def _mean(total: str, name: str) -> Column:
+    return (F.col(total) / F.col("trip_count")).alias(name)
+
+
 def hourly_profile(trips: DataFrame) -> DataFrame:
     """Per pickup hour: trips and mean fare, distance and duration, by hour."""
-    return (
-        trips.groupBy("pickup_hour")
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.avg("trip_distance").alias("avg_distance"),
-            F.avg("trip_duration_minutes").alias("avg_duration"),
-        )
-        .orderBy("pickup_hour")
-    )
+    means = _mean("fares", "avg_fare"), _mean("miles", "avg_distance"), _mean("minutes", "avg_duration")
+    return _totals(trips, "pickup_hour").select("pickup_hour", "trip_count", *means).orderBy("pickup_hour")
 
 
 def weekday_profile(trips: DataFrame) -> DataFrame:
     """Per weekday: trips, mean fare and distance, and the day's name."""
     return (
-        trips.groupBy("pickup_day_of_week")
-        .agg(
-            F.count(F.lit(1)).alias("trip_count"),
-            F.avg("fare_amount").alias("avg_fare"),
-            F.avg("trip_distance").alias("avg_distance"),
+        _totals(trips, "pickup_day_of_week")
+        .select(
+            "pickup_day_of_week", "trip_count", _mean("fares", "avg_fare"), _mean("miles", "avg_distance"),
+            day_name("pickup_day_of_week").alias("day_name"),
         )
-        .withColumn("day_name", day_name("pickup_day_of_week"))
         .orderBy("pickup_day_of_week")
     )
 
 
-def trips_by(trips: DataFrame, key: str) -> DataFrame:
-    """Trips per value of ``key``, ascending; values without trips are absent."""
-    return trips.groupBy(key).agg(F.count(F.lit(1)).alias("trip_count")).orderBy(key)
-
-
 def trips_by_hour(trips: DataFrame) -> DataFrame:
-    """Trips per pickup hour."""
-    return trips_by(trips, "pickup_hour")
+    """Trips per pickup hour; hours without trips are absent."""
+    return _totals(trips, "pickup_hour").select("pickup_hour", "trip_count").orderBy("pickup_hour")
 
 
 def trips_by_weekday(trips: DataFrame) -> DataFrame:
-    """Trips per pickup weekday (1 = Sunday)."""
-    return trips_by(trips, "pickup_day_of_week")
+    """Trips per pickup weekday (1 = Sunday); days without trips are absent."""
+    return _totals(trips, "pickup_day_of_week").select("pickup_day_of_week", "trip_count").orderBy("pickup_day_of_week")
 
 
 def weekday_hour_demand(trips: DataFrame) -> DataFrame:
     """Trips and mean fare per (weekday, hour) cell of the week."""
-    return (
-        trips.groupBy("pickup_day_of_week", "pickup_hour")
-        .agg(F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("avg_fare"))
-        .orderBy("pickup_day_of_week", "pickup_hour")
-    )
+    keys = "pickup_day_of_week", "pickup_hour"
+    return _totals(trips, *keys).select(*keys, "trip_count", _mean("fares", "avg_fare")).orderBy(*keys)
 
 
 def daily_trip_summary(trips: DataFrame) -> DataFrame:
@@ -107,12 +112,8 @@ def hourly_revenue(trips: DataFrame) -> DataFrame:
     the mean fare times the trip count.
     """
     return (
-        trips.groupBy("pickup_hour")
-        .agg(
-            F.avg("fare_amount").alias("avg_fare"),
-            F.count(F.lit(1)).alias("trip_count"),
-            F.sum("fare_amount").alias("total_revenue"),
-        )
+        _totals(trips, "pickup_hour")
+        .select("pickup_hour", _mean("fares", "avg_fare"), "trip_count", F.col("fares").alias("total_revenue"))
         .orderBy(F.desc("total_revenue"), F.asc("pickup_hour"))
     )
 

@@ -31,8 +31,9 @@ from cabmetrics.sources.csv_drops import drop_parse_failures as parse_failures
 from cabmetrics.sources.csv_drops import read_drop_fields, read_trips_csv_by_file, write_csv_drops
 from cabmetrics.sources.fallback import read_with_fallback
 from cabmetrics.sources.feed import conform_trips, read_trip_feed
-from cabmetrics.storage.tables import WriteCheck, point_name, publish_table, read_table_name, write_partitioned
+from cabmetrics.storage.tables import WriteCheck, WriteMismatch, point_name, publish_table, read_table_name, write_partitioned
 
+CSV_TABLE = "curated_trips_csv"
 CSV_COLUMNS = [*TRIP_COLUMNS, *DERIVED_COLUMNS]
 
 
@@ -205,3 +206,26 @@ def drop_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor CSV drop and column, the share of non-empty fields that failed to parse."""
     fields = read_drop_fields(spark, materialize_csv_drops(spark, data_dir))
     return parse_failures(fields, lines(spark, data_dir))
+
+
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the trip feed and the CSV drops and return every check of both, passed or not.
+
+    The report is stored and stays readable as ``ingest_run_report``. Failed checks stop
+    nothing; stored rows that differ from the cleaned ones do.
+    """
+    runs = [
+        ingest_parquet_feed(spark, feed_path(data_dir)),
+        ingest_csv_drops(spark, materialize_csv_drops(spark, data_dir), table_name=CSV_TABLE),
+    ]
+    parts = []
+    for run in runs:
+        kept = run.retention.first()
+        if run.check.stored_rows != kept.cleaned_rows:
+            raise WriteMismatch(WriteCheck(kept.cleaned_rows, run.check.stored_rows))
+        parts.append(run.verdicts.select(
+            F.lit(run.source).alias("source"), "check_name", "issue_count", "total_rows", "passed",
+            F.lit(kept.cleaned_rows).cast("long").alias("cleaned_rows"), F.lit(kept.retained_pct).cast("double").alias("retained_pct"),
+        ))
+    publish_table(spark, parts[0].union(parts[1]).coalesce(1), "ingest_run_report", fresh_path(spark, "tables", "ingest_run_report"), by=None)
+    return read_table_name(spark, "ingest_run_report")

@@ -24,6 +24,21 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_features(curated_trips(spark, data_dir))
 
 
+def split_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, about 80 to 20, stored once so that every model sees the same."""
+    checkpoint_root(rows.sparkSession)
+    labelled = sampling.label_split(rows, (0.8, 0.2), SPLIT_SEED).checkpoint()
+    train, test = (labelled.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    return train, test
+
+
+def compare_fare_models(spark: SparkSession, train: DataFrame, test: DataFrame) -> tuple[DataFrame, dict]:
+    """Fit, log, store and compare the linear model and the forest."""
+    pipelines = [(fare.LINEAR, fare.linear_pipeline()), (fare.FOREST, fare.forest_pipeline())]
+    paths = {"model_root": work_path(spark, "models"), "run_table": work_path(spark, "run_log")}
+    return fare.fit_and_compare(spark, train, test, pipelines, **paths)
+
+
 def fare_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated trips trimmed for modelling, with weekend, rush-hour and speed."""
     return model_rows(spark, data_dir)
@@ -35,9 +50,11 @@ def scaled_fare_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OLS fare model on every modelling row; coefficients in raw units."""
-    model = fare.fit(fare.linear_pipeline(), model_rows(spark, data_dir))
-    return fare.coefficient_frame(spark, model)
+    """OLS fare model on every modelling row; coefficients in raw units, none without rows."""
+    rows = model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], fare.COEFFICIENT_SCHEMA)
+    return fare.coefficient_frame(spark, fare.fit_linear(rows))
 
 
 def linear_fare_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +62,16 @@ def linear_fare_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = model_rows(spark, data_dir)
     if rows.isEmpty():
         return fare.regression_metrics(rows.withColumn("prediction", F.lit(None).cast("double")))
-    model = fare.fit(fare.linear_pipeline(), rows)
+    model = fare.fit_linear(rows)
     return fare.regression_metrics(fare.score(model, rows))
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importances of the 50-tree forest fitted on every modelling row."""
-    model = fare.fit(fare.forest_pipeline(), model_rows(spark, data_dir))
-    return fare.feature_importance(spark, model)
+    """Impurity importances of the 50-tree forest fitted on every modelling row, none without rows."""
+    rows = model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return spark.createDataFrame([], fare.IMPORTANCE_SCHEMA)
+    return fare.feature_importance(spark, fare.fit_forest(rows))
 
 
 def scored_with_stored_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
@@ -67,8 +86,10 @@ def score_trips(spark: SparkSession, data_dir: str, model_path: str) -> DataFram
 
 def scored_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the linear model, save it, load it back and score every modelling row."""
-    model = fare.fit(fare.linear_pipeline(), model_rows(spark, data_dir))
-    path = fare.save_model(model, fresh_path(spark, "models", fare.LINEAR))
+    rows = model_rows(spark, data_dir)
+    if rows.isEmpty():
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
+    path = fare.save_model(fare.fit_linear(rows), fresh_path(spark, "models", fare.LINEAR))
     return scored_with_stored_model(spark, data_dir, path)
 
 
@@ -99,25 +120,15 @@ def train_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run's metrics are appended to the run table and each fitted model
     is saved, both under the shared work folder.
     """
-    # The labelled split is stored once so both models see the same rows.
-    checkpoint_root(spark)
-    labelled = sampling.label_split(model_rows(spark, data_dir), (0.8, 0.2), SPLIT_SEED).checkpoint()
-    train = labelled.filter(F.col("split") == "train").drop("split")
-    test = labelled.filter(F.col("split") == "test").drop("split")
-    return fare.compare_models(
-        spark,
-        train,
-        test,
-        [(fare.LINEAR, fare.linear_pipeline()), (fare.FOREST, fare.forest_pipeline())],
-        model_root=work_path(spark, "models"),
-        run_table=work_path(spark, "run_log"),
-    )
+    return compare_fare_models(spark, *split_rows(model_rows(spark, data_dir)))[0]
 
 
 def tune_forest_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated search over forest settings on the training rows."""
     labelled = sampling.label_split(model_rows(spark, data_dir), (0.8, 0.2), SPLIT_SEED)
     train = labelled.filter(F.col("split") == "train").drop("split")
+    if train.isEmpty():
+        return spark.createDataFrame([], fare.SETTINGS_SCHEMA)
     best, table = fare.tune_forest(spark, train)
     fare.save_model(best, fresh_path(spark, "models", "random_forest_tuned"))
     return table
@@ -145,9 +156,7 @@ def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The fitted model is stored under ``models/trip_duration``.
     """
-    checkpoint_root(spark)
-    labelled = sampling.label_split(model_rows(spark, data_dir), (0.8, 0.2), SPLIT_SEED).checkpoint()
-    train, test = (labelled.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    train, test = split_rows(model_rows(spark, data_dir))
     if train.isEmpty():
         return test.select("trip_id", duration.DURATION, F.lit(None).cast("double").alias("prediction")).limit(0)
     model = fare.fit(duration.duration_pipeline(), train)
