@@ -7,20 +7,17 @@ is a maximum over ``(received_at, record)``, which is associative and
 commutative: batches merged in any grouping or order, or merged twice, give
 the same state.  The curated view is the state's clean records, enriched.
 
-At scale the state is stored bucketed by ``trip_id``; a merge then
-pre-reduces the batch to one record per trip (partial aggregation, so a
-trip id with very many records costs one row per task) and joins it to the
-state without shuffling the state side.
+A trip id with very many records costs one row per task (partial aggregation).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cabmetrics.operators.cleaning import enrich_trips, keep_condition
-from cabmetrics.schema import CURATED_COLUMNS, TRIP_COLUMNS
+from cabmetrics.schema import TRIP_COLUMNS
 
 STATE_COLUMNS = ["trip_id", *TRIP_COLUMNS, "received_at"]
 # Struct field order decides which record is later: arrival time first,
@@ -28,9 +25,8 @@ STATE_COLUMNS = ["trip_id", *TRIP_COLUMNS, "received_at"]
 _ORDER = ["received_at", *TRIP_COLUMNS]
 
 
-def _record(prefix: str | None = None):
-    name = (lambda c: F.col(f"{prefix}.{c}")) if prefix else F.col
-    return F.struct(*[name(c).alias(c) for c in _ORDER])
+def _record():
+    return F.struct(*_ORDER)
 
 
 def latest_per_trip(records: DataFrame) -> DataFrame:
@@ -43,38 +39,12 @@ def latest_per_trip(records: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New state after merging ``batch`` (conformed rows with ``received_at``)."""
-    incoming = latest_per_trip(batch.select(*STATE_COLUMNS))
-    s, b = _record("s"), _record("b")
-    take_b = F.col("s.trip_id").isNull() | (F.col("b.trip_id").isNotNull() & (b > s))
-    chosen = F.when(take_b, b).otherwise(s)
-    joined = state.alias("s").join(incoming.alias("b"), F.col("s.trip_id") == F.col("b.trip_id"), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("s.trip_id"), F.col("b.trip_id")).alias("trip_id"), chosen.alias("r")
-    ).select("trip_id", *[F.col(f"r.{c}").alias(c) for c in _ORDER]).select(*STATE_COLUMNS)
+def trip_state(records: DataFrame) -> DataFrame:
+    """The latest record of every trip with its derived columns, ``kept`` if it passes cleaning.
 
-
-def current_trips(state: DataFrame) -> DataFrame:
-    """The curated view of a state: clean latest records, enriched, with arrival time."""
-    return enrich_trips(state.filter(keep_condition())).select(*CURATED_COLUMNS, "received_at")
-
-
-def empty_state(spark: SparkSession, like: DataFrame) -> DataFrame:
-    """A state with no trips, typed like ``like``'s state columns."""
-    return spark.createDataFrame([], like.select(*STATE_COLUMNS).schema)
-
-
-def save_state(state: DataFrame, name: str, path: str, buckets: int) -> None:
-    """Store a state table bucketed (and sorted) by ``trip_id`` under ``name``."""
-    (
-        state.write.format("parquet")
-        .bucketBy(buckets, "trip_id")
-        .sortBy("trip_id")
-        .option("path", path)
-        .mode("errorifexists")
-        .saveAsTable(name)
-    )
+    ``records`` may hold earlier results of this function beside new records.
+    """
+    return enrich_trips(latest_per_trip(records.select(*STATE_COLUMNS))).withColumn("kept", keep_condition())
 
 
 def correction_audit(records: DataFrame) -> DataFrame:
@@ -83,15 +53,16 @@ def correction_audit(records: DataFrame) -> DataFrame:
     ``records`` are conformed feed rows with ``received_at``.  A trip counts
     as corrected when it has at least two different records (exact repeats
     do not count).  The latest record is the maximum of ``(received_at,
-    record)``, the replaced one the next different one below it.  One
-    scan and one shuffle: every task first drops all but the two highest
+    record)``, the replaced one the next different one below it.  Repeats
+    collapse inside each task, and every task then drops all but the two highest
     records of a trip, so a trip with very many records stays small.
     """
     rec = _record()
     newest = W.partitionBy("trip_id").orderBy(F.desc("record"))
     latest_two = (
         records.select("trip_id", rec.alias("record"))
-        .withColumn("place", F.dense_rank().over(newest))
+        .distinct()
+        .withColumn("place", F.row_number().over(newest))
         .filter("place <= 2")
     )
     return (

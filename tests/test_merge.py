@@ -1,11 +1,15 @@
 import datetime as dt
 import math
+import os
 import uuid
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cabmetrics.operators import merge
 from cabmetrics.plans.storage import merge_into, merge_trip_corrections
+from cabmetrics.storage import upsert
+from cabmetrics.storage.upsert import table_versions
 from tests.rows import CONFORMED_DDL, trip
 
 T0 = dt.datetime(2026, 4, 1, 8, 0)
@@ -81,3 +85,47 @@ def test_merging_the_feed_again_changes_nothing(spark, sf0001):
     made = len(spark.catalog.listTables())
     assert sorted(map(str, merge_trip_corrections(spark, sf0001).collect())) == first
     assert len(spark.catalog.listTables()) == made >= len(before)
+
+
+def files_of(root):
+    return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns for folder, _, files in os.walk(root) for f in files}
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, tmp_path):
+    name, root = f"merged_{uuid.uuid4().hex[:8]}", str(tmp_path / "table")
+    later = T0 + dt.timedelta(days=1)
+    merge_into(spark, batch(spark, [(trip(k, fare=10.0), T0) for k in range(300)]), name, root, buckets=16)
+    before, served = files_of(root), spark.table(f"{name}_state").inputFiles()
+    out = merge_into(spark, batch(spark, [(trip(7, fare=20.0), later), (trip(8, fare=-1.0), later)]), name, root)
+    assert {r.trip_id: r.fare_amount for r in out.collect()} == {k: 20.0 if k == 7 else 10.0 for k in range(300) if k != 8}
+    # Nothing stored earlier was touched, and only two buckets are read from new files.
+    after = files_of(root)
+    assert {path: after[path] for path in before} == before
+    assert len(set(spark.table(f"{name}_state").inputFiles()) - set(served)) == 2
+    versions = table_versions(spark, f"{name}_state")["versions"]
+    assert sorted(map(len, versions.values())) == [2, 14]
+
+
+def test_a_table_of_many_versions_is_rewritten_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_VERSIONS", 2)
+    name, root = f"merged_{uuid.uuid4().hex[:8]}", str(tmp_path / "table")
+    counts = []
+    for k in range(4):
+        rows = [(trip(k, fare=5.0 + k), T0)] if k else [(trip(i), T0) for i in range(100)]
+        out = merge_into(spark, batch(spark, rows), name, root, buckets=8)
+        counts.append(len(table_versions(spark, f"{name}_state")["versions"]))
+    assert counts == [1, 2, 1, 2] and out.count() == 100
+
+
+def test_empty_batches_and_tables(spark, tmp_path):
+    name, root = f"merged_{uuid.uuid4().hex[:8]}", str(tmp_path / "table")
+    for rows, count in (([], 0), ([], 0), ([(trip(1), T0)], 1), ([], 1)):
+        assert merge_into(spark, batch(spark, rows), name, root, buckets=4).count() == count
+
+
+def test_a_replaced_feed_leaves_no_stale_trips(spark, sf0001, tmp_path):
+    feed = pq.read_table(os.path.join(sf0001, "trip_records.parquet"))
+    for rows in (len(feed), len(feed) // 2):
+        pq.write_table(feed.slice(0, rows), str(tmp_path / "trip_records.parquet"))
+        found = merge_trip_corrections(spark, str(tmp_path)).select("trip_id").toPandas().trip_id
+        assert found.is_unique and set(found) <= set(feed.slice(0, rows).column("trip_id").to_pylist())
