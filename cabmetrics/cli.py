@@ -39,12 +39,12 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                    "zone_hour_balance"]),
         (storage, ["write_partitioned_overwrite", "write_evolving_schema", "read_curated_by_name",
                    "reconcile_write", "reconcile_file_loads", "merge_trip_corrections",
-                   "correction_audit"]),
+                   "correction_audit", "publish_trip_changes", "load_announced_files"]),
         (modelling, ["fare_model_features", "scaled_fare_features", "fit_linear_fare_model",
                      "linear_fare_fit_metrics", "forest_feature_importance",
                      "score_trips", "score_trips_with_saved_model", "predicted_vs_actual", "residual_histogram",
                      "train_test_split", "train_fare_models", "tune_forest_hyperparameters",
-                     "monitor_and_retrain", "predict_trip_durations"]),
+                     "monitor_and_retrain", "predict_trip_durations", "deploy_fare_model"]),
         (analysis, ["trip_analysis_reports", "end_to_end_refresh", "best_model_diagnostics"]),
         (streams, ["stream_ingest_trips", "stream_trips_per_hour", "stream_quality_report",
                    "stream_zone_demand", "stream_revenue_with_watermark", "stream_score_drops"]),

@@ -12,12 +12,14 @@ A trip id with very many records costs one row per task (partial aggregation).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cabmetrics.operators.cleaning import enrich_trips, keep_condition
-from cabmetrics.schema import TRIP_COLUMNS
+from cabmetrics.schema import CURATED_COLUMNS, TRIP_COLUMNS
 
 STATE_COLUMNS = ["trip_id", *TRIP_COLUMNS, "received_at"]
 # Struct field order decides which record is later: arrival time first,
@@ -47,6 +49,24 @@ def trip_state(records: DataFrame) -> DataFrame:
     return enrich_trips(latest_per_trip(records.select(*STATE_COLUMNS))).withColumn("kept", keep_condition())
 
 
+def trip_changes(records: DataFrame, since: dt.datetime) -> DataFrame:
+    """What records received from ``since`` on changed in the curated trips.
+
+    One row per trip that was inserted, updated or deleted, with its current columns (null
+    for a delete). A trip delivered again with nothing but a later arrival is no change.
+    One scan finds each trip's latest record before ``since`` and its latest of all.
+    """
+    record = F.struct("received_at", F.struct(*TRIP_COLUMNS).alias("trip"), keep_condition().alias("kept"))
+    earlier = F.when(F.col("received_at") < F.lit(str(since)).cast("timestamp_ntz"), record)
+    states = records.groupBy("trip_id").agg(F.max(earlier).alias("before"), F.max(record).alias("after"))
+    was, is_ = F.coalesce("before.kept", F.lit(False)), F.col("after.kept")
+    differs = ~F.col("before.trip").eqNullSafe(F.col("after.trip"))
+    change = F.when(is_ & ~was, "insert").when(was & ~is_, "delete").when(was & is_ & differs, "update")
+    changed = states.select("trip_id", change.alias("change_type"), "after.received_at", "after.trip.*").where("change_type IS NOT NULL")
+    shown = [F.when(F.col("change_type") != "delete", F.col(c)).alias(c) for c in [*CURATED_COLUMNS[1:], "received_at"]]
+    return enrich_trips(changed).select("trip_id", "change_type", *shown)
+
+
 def correction_audit(records: DataFrame) -> DataFrame:
     """Per corrected trip: its latest record against the one it replaced.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +15,11 @@ from cabmetrics.operators import sampling
 from cabmetrics.plans.common import curated_trips
 from cabmetrics.schema import LABEL
 from cabmetrics.session import checkpoint_root, fresh_path, work_path
+from cabmetrics.storage.tables import publish_table
 
 SPLIT_SEED = 42
+PRODUCTION = "production_fare_model"
+DEPLOYMENT_WEEKS = tuple(dt.date(2026, 3, day) for day in (8, 15, 22, 29))
 ERRORS = "pickup_date date, n_rows bigint, rmse double, mae double, mean_error double, train_rmse double"
 
 
@@ -162,3 +166,41 @@ def predict_trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fare.fit(duration.duration_pipeline(), train)
     path = fare.save_model(model, fresh_path(spark, "models", "trip_duration"))
     return fare.score(fare.load_model(path), test).select("trip_id", duration.DURATION, "prediction")
+
+
+def deploy_fare_model(
+    spark: SparkSession, data_dir: str, weeks: tuple[dt.date, ...] = DEPLOYMENT_WEEKS
+) -> DataFrame:
+    """Refit both fare models every week and deploy one only if it beats the one in production.
+
+    Models are fitted on all trips before a week and compete on that week's trips with the
+    production model, which wins a tie. Every fitted model is stored as a version of its
+    own; ``production_fare_model`` names the one to score with (:func:`production_model`).
+    Weeks without trips, or without any before them, change nothing.
+    """
+    checkpoint_root(spark)
+    rows = build_features(curated_trips(spark, data_dir), F.to_date("pickup_ts").alias("pickup_date")).checkpoint()
+    days = F.col("pickup_date")
+    production, results = None, []
+    for start in weeks:
+        week = rows.where((days >= F.lit(start)) & (days < F.lit(start + dt.timedelta(days=7)))).drop("pickup_date")
+        before = rows.where(days < F.lit(start)).drop("pickup_date")
+        count = week.count()
+        if not count or before.isEmpty():
+            continue
+        fitted = [(fare.LINEAR, fare.fit_linear(before)), (fare.FOREST, fare.fit_forest(before))]
+        paths = {name: fare.save_model(model, fresh_path(spark, "models", f"{name}_weekly")) for name, model in fitted}
+        contenders = [("production", production), *fitted] if production else fitted
+        outcome = fare.compete(contenders, week)
+        winner = next(name for name, _, chosen in outcome if chosen)
+        if winner != "production":
+            production = dict(fitted)[winner]
+            deployed = spark.createDataFrame([(winner, paths[winner], start)], "model string, model_path string, since date")
+            publish_table(spark, deployed, PRODUCTION, fresh_path(spark, "tables", PRODUCTION), by=None)
+        results += [(start, name, count, error, chosen) for name, error, chosen in outcome]
+    return spark.createDataFrame(results, "week_start date, contender string, n_rows bigint, rmse double, chosen boolean")
+
+
+def production_model(spark: SparkSession) -> PipelineModel:
+    """The fare model that the last deployment put in production."""
+    return fare.load_model(spark.table(PRODUCTION).first()["model_path"])

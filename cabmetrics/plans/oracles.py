@@ -21,6 +21,15 @@ def _read(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def with_curated_trips(body: str) -> str:
+    """A statement that can read the ``conformed``, ``enriched`` and ``curated`` trips.
+
+    A body that adds its own expressions starts with a comma and continues the WITH list;
+    otherwise it is the final SELECT.
+    """
+    return f"WITH {_read(BASE).strip()}\n{body}"
+
+
 def query_sql(name: str) -> str:
     """The complete SQL statement of query ``name``.
 
@@ -28,13 +37,10 @@ def query_sql(name: str) -> str:
     with the expressions of ``sql/<part>.sql`` first.
     """
     body = _read(name).strip()
-    base = _read(BASE).strip()
     first, _, rest = body.partition("\n")
     if first.startswith("-- with:"):
         body = _read(first.split(":", 1)[1].strip()).strip() + "\n" + rest
-    # A body that adds its own expressions starts with a comma and continues
-    # the WITH list; otherwise it is the final SELECT.
-    return f"WITH {base}\n{body}"
+    return with_curated_trips(body)
 
 
 def oracle_queries() -> dict[str, str]:

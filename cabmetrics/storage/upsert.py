@@ -8,7 +8,6 @@ of a merge or nothing of it, and files of other buckets stay as they are.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 
@@ -17,33 +16,13 @@ from pyspark.sql import functions as F
 
 from cabmetrics.session import checkpoint_root
 from cabmetrics.storage.tables import WriteMismatch, reconcile_write, write_partitioned
+from cabmetrics.storage.versions import serve, table_parts
 
 BUCKET = "bucket"
-#: View property that holds the bucket count and the buckets each version still serves.
-VERSIONS_PROPERTY = "cabmetrics.versions"
 #: A table served by so many versions is rewritten whole by the next merge.
 MAX_VERSIONS = 32
 
 
-def table_versions(spark: SparkSession, name: str) -> dict | None:
-    """``{"buckets": n, "versions": {folder: [bucket, ...]}}`` of a merged table, or None if absent."""
-    if not spark.catalog.tableExists(name):
-        return None
-    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    return json.loads(found[VERSIONS_PROPERTY])
-
-
-def _serve(spark: SparkSession, name: str, columns: list[str], buckets: int, versions: dict[str, list[int]]) -> None:
-    parts = (
-        f"SELECT {', '.join(columns)}, {BUCKET} FROM parquet.`{folder}`" + (f" WHERE {BUCKET} IN ({', '.join(map(str, held))})" if held else "")
-        for folder, held in versions.items()
-    )
-    recorded = json.dumps({"buckets": buckets, "versions": versions})
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VERSIONS_PROPERTY}' = '{recorded}') AS " + " UNION ALL ".join(parts)
-    )
-
-
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -61,7 +40,7 @@ def upsert(
     touched buckets with the batch. A table keeps the bucket count it was made with. With
     ``anew`` the batch replaces all rows.
     """
-    before = None if anew else table_versions(spark, name)
+    before = None if anew else table_parts(spark, name)
     if before:
         buckets = before["buckets"]
     # The same hash deals rows to tasks, so every task holds and writes one bucket.
@@ -75,9 +54,9 @@ def upsert(
         if not touched:
             return
         stored = spark.table(name)
-        if len(before["versions"]) < MAX_VERSIONS:
+        if len(before["parts"]) < MAX_VERSIONS:
             stored = stored.where(F.col(BUCKET).isin(touched))
-            left = {folder: sorted(set(held) - set(touched)) for folder, held in before["versions"].items()}
+            left = {folder: sorted(set(held) - set(touched)) for folder, held in before["parts"].items()}
             kept = {folder: held for folder, held in left.items() if held}
         else:
             touched = list(range(buckets))
@@ -90,4 +69,4 @@ def upsert(
     if not check.matches:
         raise WriteMismatch(check)
     held = sorted(touched or range(buckets)) if written else []
-    _serve(spark, name, columns, buckets, kept | {folder: held})
+    serve(spark, name, [*columns, BUCKET], BUCKET, kept | {folder: held}, buckets=buckets)

@@ -3,7 +3,7 @@ from cabmetrics.cli import jobs, main
 
 def test_every_job_is_reachable():
     names = jobs()
-    assert len(names) == 67 and "ingest_trips_parquet" in names
+    assert len(names) == 70 and "ingest_trips_parquet" in names
 
 
 def test_run_a_job_to_a_folder(spark, sf0001, tmp_path):

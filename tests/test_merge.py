@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cabmetrics.operators import merge
 from cabmetrics.plans.storage import merge_into, merge_trip_corrections
 from cabmetrics.storage import upsert
-from cabmetrics.storage.upsert import table_versions
+from cabmetrics.storage.versions import table_parts
 from tests.rows import CONFORMED_DDL, trip
 
 T0 = dt.datetime(2026, 4, 1, 8, 0)
@@ -102,7 +102,7 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, tmp_path):
     after = files_of(root)
     assert {path: after[path] for path in before} == before
     assert len(set(spark.table(f"{name}_state").inputFiles()) - set(served)) == 2
-    versions = table_versions(spark, f"{name}_state")["versions"]
+    versions = table_parts(spark, f"{name}_state")["parts"]
     assert sorted(map(len, versions.values())) == [2, 14]
 
 
@@ -113,7 +113,7 @@ def test_a_table_of_many_versions_is_rewritten_whole(spark, tmp_path, monkeypatc
     for k in range(4):
         rows = [(trip(k, fare=5.0 + k), T0)] if k else [(trip(i), T0) for i in range(100)]
         out = merge_into(spark, batch(spark, rows), name, root, buckets=8)
-        counts.append(len(table_versions(spark, f"{name}_state")["versions"]))
+        counts.append(len(table_parts(spark, f"{name}_state")["parts"]))
     assert counts == [1, 2, 1, 2] and out.count() == 100
 
 
