@@ -145,9 +145,10 @@ def _links(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(one, pa.int64())), "b": ids.take(pa.array(other, pa.int64()))})
 
 
-def _join_separate(rows: DataFrame, members: DataFrame, least: DataFrame, threshold: float) -> DataFrame:
+def _join_separate(texts: DataFrame, members: DataFrame, least: DataFrame, threshold: float) -> DataFrame:
     """Join the classes ``least`` by all similar pairs of ``members`` of one band.
 
+    ``texts`` holds at least the texts of all members.
     A band's texts are dealt into slots of bounded size. Each slot is compared
     within itself, then with the slots 1, 2 to 3, 4 to 7 and so on places further,
     around to all of them. Bands whose texts are all in one class drop out in between.
@@ -168,7 +169,7 @@ def _join_separate(rows: DataFrame, members: DataFrame, least: DataFrame, thresh
         )
         # A block is a slot and the one that many steps further.
         dealt = steps.withColumn("block", F.explode(F.array_distinct(F.array("slot", F.pmod(F.col("slot") - F.col("step"), "slots")))))
-        blocks = dealt.join(rows.select("id", "text"), "id").groupBy("band", "step", "block")
+        blocks = dealt.join(texts, "id").groupBy("band", "step", "block")
         links = saved(blocks.applyInArrow(lambda table: _links(table, threshold), f"a {kind}, b {kind}"))
         if not links.isEmpty():
             least = connected(links.union(least.select("node", "least")))
@@ -211,7 +212,7 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     similar = add_columns(sides, ["left", "right"], "similarity double", lambda: _jaccard).where(F.col("similarity") >= threshold)
     least = connected(similar.select("a", "b"))
     others = bands.join(leaders.where("n > 3"), "band").where("id <> one AND id <> other")  # leaders have met their whole band
-    least = _join_separate(rows, others, least, threshold)
+    least = _join_separate(compared, others, least, threshold)
     named = texts.join(least, texts["id"] == least["node"], "left").select("content", F.coalesce("least", "id").alias("class_id"))
     return banded.select("id", "content").join(named, "content", "left").select(
         F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")
