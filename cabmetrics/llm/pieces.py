@@ -28,8 +28,8 @@ _SPACE, _MARK = 0x20, 0x2581
 #: Longer words are merged one by one.
 LONG_WORD = 500
 _NEVER = (1 << 22) - 1  # the order of pairs that don't merge
-#: A worker remembers the ids of about so many words, then starts anew.
-KEPT_WORDS = 1_000_000
+#: A worker remembers the ids of about so many words (some 10 MB), then starts anew.
+KEPT_WORDS = 200_000
 
 
 class PieceMerger:
@@ -272,27 +272,42 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        ids = _merger(model_file).encode([t or "" for t in texts.to_pylist()])
-        sizes = np.cumsum([0, *map(len, ids)])
-        return [pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int32)))]
+        return [_lists(_merger(model_file).encode([t or "" for t in texts.to_pylist()]))]
 
     return add_columns(docs, [text], "ids array<int>", lambda: work)
 
 
+def encode_and_decode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` as :func:`encode` does, and a digest of the text that they decode to."""
+
+    def work(texts: pa.Array) -> list[pa.Array]:
+        merger = _merger(model_file)
+        ids = merger.encode([t or "" for t in texts.to_pylist()])
+        return [_lists(ids), pa.array([_digest(t.encode()) for t in merger.decode(ids)], pa.string())]
+
+    return add_columns(docs, [text], "ids array<int>, decoded_sha256 string", lambda: work)
+
+
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    sizes = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int64)]).astype(np.int32)))
+
+
+def _digest(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def round_trip(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens`` and digests of the ids (32-bit little-endian) and of the decoded text."""
 
-    def digest(data: bytes) -> str:
-        return hashlib.sha256(data).hexdigest()
-
     def work(texts: pa.Array) -> list[pa.Array]:
         merger, values = _merger(model_file), texts.to_pylist()
         counts, encoded, decoded = [], [], []
         for at in range(0, len(values), 500):
             ids = merger.encode([t or "" for t in values[at : at + 500]])
             counts += map(len, ids)
-            encoded += [digest(x.astype("<u4").tobytes()) for x in ids]
-            decoded += [digest(t.encode()) for t in merger.decode(ids)]
+            encoded += [_digest(x.astype("<u4").tobytes()) for x in ids]
+            decoded += [_digest(t.encode()) for t in merger.decode(ids)]
         return [pa.array(counts, pa.int64()), pa.array(encoded, pa.string()), pa.array(decoded, pa.string())]
 
     return add_columns(docs, [text], "n_tokens bigint, ids_sha256 string, decoded_sha256 string", lambda: work)

@@ -136,5 +136,8 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(name) for name in passed), *made], names=schema.names
                 )
+        # Workers live on between stages and would keep what this one has freed.
+        _powers[:] = [np.ones(1, np.uint64)] * 2
+        pa.default_memory_pool().release_unused()
 
     return frame.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, schema)

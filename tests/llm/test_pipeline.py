@@ -2,6 +2,7 @@
 
 import os
 import random
+from hashlib import sha256
 
 import pytest
 
@@ -38,3 +39,4 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path):
 
     ids = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(ids) == {1, 4, 5, 8} and all(r.n_tokens == len(r.ids) > 2 for r in ids.values())
+    assert all(r.decoded_sha256 == sha256(left[k].encode()).hexdigest() for k, r in ids.items())
