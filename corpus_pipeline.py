@@ -38,9 +38,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The ids that a model is trained on, one row per document."""
-    encoded = pieces.encode(docs.select("doc_id", "lang", "source", "text"), piece_model())
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """The ids that a model is trained on, and a digest of the text they decode to, one row per document."""
+    encoded = pieces.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), piece_model())
+    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded_sha256")
 
 
 STAGES = [
