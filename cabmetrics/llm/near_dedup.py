@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmetrics.llm.text import add_columns, mix, range_hashes, saved, text_blocks, windows, words
+from cabmetrics.llm.text import add_columns, mix, range_hashes, release_memory, saved, text_blocks, windows, words
 
 SHINGLE = 5
 BANDS, ROWS = 20, 4
@@ -170,7 +170,13 @@ def _join_separate(texts: DataFrame, members: DataFrame, least: DataFrame, thres
         # A block is a slot and the one that many steps further.
         dealt = steps.withColumn("block", F.explode(F.array_distinct(F.array("slot", F.pmod(F.col("slot") - F.col("step"), "slots")))))
         blocks = dealt.join(texts, "id").groupBy("band", "step", "block")
-        links = saved(blocks.applyInArrow(lambda table: _links(table, threshold), f"a {kind}, b {kind}"))
+
+        def compare(table: pa.Table) -> pa.Table:
+            found = _links(table, threshold)
+            release_memory()
+            return found
+
+        links = saved(blocks.applyInArrow(compare, f"a {kind}, b {kind}"))
         if not links.isEmpty():
             least = connected(links.union(least.select("node", "least")))
         first, last = last + 1, 2 * last + 1

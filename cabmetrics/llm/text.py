@@ -6,6 +6,7 @@ here cuts a text: a text longer than a block is a block of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -106,6 +107,15 @@ def windows(rows: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray
     return first, range_hashes(hashes, first, first + size)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers live on after a task and would keep it."""
+    _powers[:] = [np.ones(1, np.uint64)] * 2
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only where the C library is glibc
+    if trim:
+        trim(0)
+
+
 def saved(frame: DataFrame) -> DataFrame:
     """The frame written once to the shared checkpoint folder and read back."""
     path = fresh_path(frame.sparkSession, "llm")
@@ -136,8 +146,6 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(name) for name in passed), *made], names=schema.names
                 )
-        # Workers live on between stages and would keep what this one has freed.
-        _powers[:] = [np.ones(1, np.uint64)] * 2
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return frame.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, schema)
