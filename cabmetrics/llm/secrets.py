@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ _BASE = {
     "hex": re.compile(r"([0-9a-f]{32,})"),
 }
 _SHORTEST = {"assign": 8, "access": 16, "hex": 32}
-_TOKEN = re.compile(r"[A-Za-z0-9+/]{16,}")
+_TOKENS = re.compile(r"[A-Za-z0-9+/]{16,}"), re.compile(r"[A-Za-z0-9_-]{16,}")
 
 #: Encodings from the smallest alphabet to the largest, in the order of their values.
 ENCODINGS = {
@@ -42,9 +43,11 @@ ENCODINGS = {
     "upper base36": string.digits + string.ascii_uppercase,
     "base62": string.digits + string.ascii_uppercase + string.ascii_lowercase,
     "base64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
+    "url-safe base64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 _PLACES = {name: {c: i for i, c in enumerate(letters)} for name, letters in ENCODINGS.items()}
 _SETS = {name: frozenset(letters) for name, letters in ENCODINGS.items()}
+_MIXTURE = frozenset(string.ascii_lowercase), frozenset(string.ascii_uppercase), frozenset(string.digits)
 
 #: Percent of each letter a to z in ordinary text.
 _LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.095, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.074)
@@ -52,15 +55,21 @@ _ORDINARY = (
     {c: math.log(0.87 * p / 100) for c, p in zip(string.ascii_lowercase, _LETTERS, strict=True)}
     | {c: math.log(0.05 * p / 100) for c, p in zip(string.ascii_uppercase, _LETTERS, strict=True)}
     | dict.fromkeys(string.digits, math.log(0.04 / 10))
-    | dict.fromkeys("+/", math.log(0.04 / 2))
+    | dict.fromkeys("+/-_", math.log(0.04 / 2))
 )
 
 
 def encoding_of(token: str) -> str | None:
-    """The smallest encoding that has all characters; None for plain words and numbers."""
+    """The smallest encoding that has all characters; None for plain words and numbers.
+
+    Hyphens and underscores join words, dates and serial numbers too, so a token
+    with them is taken as encoded only if it has letters of both cases and digits.
+    """
     if token.isdigit() or (token.isalpha() and (token[1:].islower() or token.isupper())):
         return None
     used = set(token)
+    if used & {"-", "_"} and not all(used & kind for kind in _MIXTURE):
+        return None
     return next((name for name, known in _SETS.items() if used <= known), None)
 
 
@@ -91,24 +100,39 @@ def surprise(token: str, encoding: str) -> float:
     return math.exp(min(0.0, text + len(token) * math.log(len(ENCODINGS[encoding]))))
 
 
+def _outermost(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The distinct spans that lie in no other one, by start."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(set(found), key=lambda x: (x[0], -x[1])):
+        if not out or end > out[-1][1]:
+            out.append((start, end))
+    return out
+
+
 def find_secrets(text: str, false_share: float = 0.001, level: float = 0.001) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, by start and then kind.
 
     ``level`` is the probability at which each test of the battery calls a
     random string not random. Findings that overlap a known form are left out.
+    A token may be tested whole and between its hyphens; of findings within each
+    other the longest stays.
     """
     found = []
     for kind, pattern in _BASE.items():
         if kind != "access" or "AKIA" in text:
             found += [(*m.span(), kind) for m in pattern.finditer(text) if len(m[1]) >= _SHORTEST[kind]]
+    known = _outermost([x[:2] for x in found])
+    ends = [end for _, end in known]
     tested = []
-    for m in _TOKEN.finditer(text):
-        encoding = encoding_of(m[0])
-        if encoding and not any(a < m.end() and m.start() < b for a, b, _ in found):
-            tested.append((surprise(m[0], encoding), m, encoding))
-    tested.sort(key=lambda x: (x[0], x[1].start()))
+    for start, end in {m.span() for pattern in _TOKENS for m in pattern.finditer(text)}:
+        at = bisect_left(ends, start + 1)  # the first known form that ends after the token's start
+        encoding = encoding_of(text[start:end])
+        if encoding and (at == len(known) or known[at][0] >= end):
+            tested.append((surprise(text[start:end], encoding), start, end, encoding))
+    tested.sort()
     passed = max((k for k, x in enumerate(tested, 1) if x[0] <= false_share * k / len(tested)), default=0)
-    found += [(*m.span(), "random") for _, m, encoding in tested[:passed] if min(battery(m[0], encoding)) >= level]
+    random = [(a, b) for _, a, b, encoding in tested[:passed] if min(battery(text[a:b], encoding)) >= level]
+    found += [(a, b, "random") for a, b in _outermost(random)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
