@@ -6,7 +6,7 @@ the context cost ``-log2(n / (total + distinct))``, others pay the escape
 ``-log2(distinct / (total + distinct))`` and are coded in the next shorter
 context, down to a uniform byte. The statistics are frozen after training, so
 the cost of a byte depends on its context only and whole batches of texts are
-scored by table lookups. The language with the shortest code wins.
+scored by looking up their distinct grams. The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -28,19 +28,52 @@ ORDER = 3
 
 
 @dataclass(frozen=True)
-class ContextTrees:
-    """Frozen trees of all languages over one numbering of contexts.
+class Level:
+    """What all languages know about contexts of one length, a column per language.
 
-    ``first[b]`` is the context of one byte ``b`` and ``older[c, b]`` the context
-    ``c`` made longer by the byte ``b`` before it; 0 means that no language keeps
-    it. Context 1 is the empty one. ``bits[k]`` holds language ``k``'s code length
-    of byte ``b`` after context ``c``, for all contexts and bytes.
+    ``contexts`` and ``grams`` (a context and its next byte) are sorted numbers.
+    ``escapes`` are the bits a language pays to leave a context for the next
+    shorter one, 0 if it never saw the context; ``costs`` are the bits of a next
+    byte, NaN if the language never saw it there.
     """
 
+    contexts: np.ndarray
+    escapes: np.ndarray
+    grams: np.ndarray
+    costs: np.ndarray
+
+
+@dataclass(frozen=True)
+class ContextTrees:
+    """Frozen trees of all languages, one level for each length of context."""
+
     languages: tuple[str, ...]
-    first: np.ndarray
-    older: np.ndarray
-    bits: np.ndarray
+    levels: tuple[Level, ...]
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for the last byte of each gram after the bytes before it."""
+        out = np.full((len(grams), len(self.languages)), 8, np.float32)
+        for k, level in enumerate(self.levels):
+            gram = grams & np.uint32((1 << 8 * (k + 1)) - 1)
+            at, known = _places(level.contexts, gram >> np.uint32(8))
+            out[known] += level.escapes[at]
+            at, known = _places(level.grams, gram)
+            costs = level.costs[at]
+            out[known] = np.where(np.isnan(costs), out[known], costs)
+        return out
+
+
+def _places(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the asked numbers stand among the known sorted ones, and which of them do."""
+    at = np.searchsorted(known, asked)
+    hit = np.flatnonzero(at < len(known))
+    hit = hit[known[at[hit]] == asked[hit]]
+    return at[hit], hit
+
+
+def _plain(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, accents after their letters: neither case nor Unicode form tells languages apart."""
+    return pc.utf8_lower(pc.utf8_normalize(texts.cast(pa.large_string()), "NFD"))
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -67,7 +100,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, langs = batch.columns
         for lang in pc.unique(langs).to_pylist():
-            for _, data, offsets in text_blocks(texts.filter(pc.equal(langs, lang))):
+            for _, data, offsets in text_blocks(_plain(texts.filter(pc.equal(langs, lang)))):
                 counts[lang].append(np.unique(_grams(data, offsets), return_counts=True))
                 if len(counts[lang]) > 15:
                     counts[lang] = [merged(counts[lang])]
@@ -79,12 +112,13 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang", min_share: float = 2e-4) -> ContextTrees:
+def train(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 2) -> ContextTrees:
     """Learn the context trees from all rows whose text and language are not null.
 
-    A language keeps the contexts that precede at least ``min_share`` of its
-    bytes, so a tree has at most ``3 / min_share`` contexts whatever the size of
-    the corpus. No labelled row gives trees without languages.
+    A language keeps every context that it has seen at least ``least`` times, so
+    its tree grows with the corpus. Different contexts of three bytes are few
+    beside the texts, and Spark counts them; only the counts reach the driver.
+    No labelled row gives trees without languages.
     """
     rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     grams = (
@@ -92,64 +126,46 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", min_share: fl
         .mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
-    levels = F.array(*(
-        F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram"))
-        for k in range(ORDER + 1)
-    ))
-    counts = (
-        grams.select("lang", "n", F.explode(levels).alias("at"))
-        .groupBy("lang", "at.k", F.shiftright("at.gram", 8).alias("context"), F.col("at.gram").bitwiseAND(255).alias("byte"))
-        .agg(F.sum("n").alias("n"))
-    )
-    by_context = counts.groupBy("lang", "k", "context").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("next")
-    )
-    size = grams.groupBy("lang").agg(F.sum("n").alias("size"))
-    kept = by_context.join(F.broadcast(size), "lang").where(F.col("total") >= min_share * F.col("size"))
-    return _freeze(kept.select("lang", "k", "context", "total", "next").collect())
-
-
-def _freeze(rows: list) -> ContextTrees:
-    languages = tuple(sorted({r.lang for r in rows}))
-    number = {(0, 0): 1}
-    for k, context in sorted({(r.k, r.context) for r in rows if r.k}):
-        number[k, context] = len(number) + 1
-    first = np.zeros(256, np.int32)
-    older = np.zeros((len(number) + 1, 256), np.int32)
-    bits = np.full((len(number) + 1, 256, len(languages)), 8, np.float32)
-    kept = {(r.lang, r.k, r.context): r for r in rows}
-    for (k, context), node in number.items():
-        shorter = number.get((k - 1, context & ((1 << 8 * (k - 1)) - 1)), 1) if k else 0
-        if k == 1:
-            first[context] = node
-        elif k:
-            older[shorter, context >> 8 * (k - 1)] = node
-        bits[node] = bits[shorter]
-        for at, lang in enumerate(languages):
-            if (row := kept.get((lang, k, context))) is not None:
-                distinct = len(row.next)
-                costs = bits[shorter, :, at] - np.log2(distinct / (row.total + distinct))
-                seen = [x.byte for x in row.next]
-                costs[seen] = -np.log2(np.array([x.n for x in row.next]) / (row.total + distinct))
-                bits[node, :, at] = costs
-    return ContextTrees(languages, first, older, np.ascontiguousarray(bits.transpose(2, 0, 1)))
+    return _freeze(grams.toArrow(), least)
+
+
+def _freeze(counts: pa.Table, least: int) -> ContextTrees:
+    names = pc.unique(counts["lang"]).sort()
+    lang = pc.index_in(counts["lang"], names).to_numpy().astype(np.int64)
+    gram, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    levels = []
+    for k in range(ORDER + 1):
+        # One number per language and gram: the language stands above the gram's four bytes.
+        keys, where = np.unique(lang << 32 | gram & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        seen = np.bincount(where, n, len(keys))
+        owners, context = np.unique(keys >> 32 << 32 | (keys & 0xFFFFFFFF) >> 8, return_inverse=True)
+        total, distinct = np.bincount(context, seen, len(owners)), np.bincount(context, minlength=len(owners))
+        kept = total >= least
+        contexts, escapes = _by_language(owners[kept], -np.log2(distinct / (total + distinct))[kept], len(names), 0)
+        kept = kept[context]
+        followed, costs = _by_language(keys[kept], -np.log2(seen / (total + distinct)[context])[kept], len(names), np.nan)
+        levels.append(Level(contexts, escapes, followed, costs))
+    return ContextTrees(tuple(names.to_pylist()), tuple(levels))
+
+
+def _by_language(keys: np.ndarray, values: np.ndarray, languages: int, missing: float) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct lower halves of the keys, and a table of values with a column per upper half."""
+    found, row = np.unique((keys & 0xFFFFFFFF).astype(np.uint32), return_inverse=True)
+    table = np.full((len(found), languages), missing, np.float32)
+    table[row, keys >> 32] = values
+    return found, table
 
 
 def code_lengths(trees: ContextTrees, texts: pa.Array) -> np.ndarray:
     """Bits that each language needs for each whole text."""
     out = np.zeros((len(texts), len(trees.languages)))
-    for row, data, offsets in text_blocks(texts):
+    for row, data, offsets in text_blocks(_plain(texts)):
         if not len(data):
             continue
-        grams = _grams(data, offsets)
-        one = trees.first[(grams >> np.uint32(8)) & np.uint32(255)]
-        two = trees.older[one, (grams >> np.uint32(16)) & np.uint32(255)]
-        three = trees.older[two, grams >> np.uint32(24)]
-        node = np.where(three > 0, three, np.where(two > 0, two, np.maximum(one, 1)))
-        at = node.astype(np.int64) * 256 + data
+        grams, where = np.unique(_grams(data, offsets), return_inverse=True)
         filled = np.flatnonzero(np.diff(offsets))
-        for k, bits in enumerate(trees.bits):
-            out[row + filled, k] = np.add.reduceat(bits.take(at).astype(np.float64), offsets[filled])
+        for k, bits in enumerate(trees.bits(grams).T.astype(np.float64)):
+            out[row + filled, k] = np.add.reduceat(bits[where], offsets[filled])
     return out
 
 

@@ -11,6 +11,7 @@ beginnings learned from labelled texts.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import defaultdict
 from functools import lru_cache
 
@@ -30,15 +31,17 @@ LOOK_ALIKES = {
 }
 _SIGNS = re.escape("".join(LOOK_ALIKES))
 _LETTER = r"[^\W\d_]"
-_SPACED = re.compile(rf"(?<!\w){_LETTER}(?:[ .*_-]{_LETTER}(?!\w)){{3,}}")
-_MIXED = re.compile(rf"{_LETTER}[0-9@]|[{_SIGNS}]{_LETTER}|({_LETTER})\1\1")  # signs that end a word are punctuation
+_SPACED = re.compile(rf"(?<!\w)(?:{_LETTER}|[{_SIGNS}])(?:[ .*_-](?:{_LETTER}|[{_SIGNS}])(?!\w)){{3,}}")
+_MIXED = re.compile(rf"{_LETTER}[0-9@$+|]|[{_SIGNS}]{_LETTER}|({_LETTER})\1\1")  # an exclamation mark that ends a word is one
 _WORD = re.compile(rf"[\w{_SIGNS}]*")
 #: Lengths in bytes of the word beginnings that are learned beside whole words.
 BEGINNINGS = (4, 6)
 _IS_LETTER = np.isin(LOWER, np.arange(0x61, 0x7B)) | (np.arange(256) >= 0x80)
 _IS_SIGN = np.isin(np.arange(256), list("".join(LOOK_ALIKES).encode()))
-_ENDS = np.isin(np.arange(256), list(b"0123456789@"))
+_ENDS = np.isin(np.arange(256), list(b"0123456789@$+|"))
 _IS_GAP = np.isin(np.arange(256), list(b" .*_-"))
+#: Bytes of a character by its first byte.
+_WIDTH = 1 + sum((np.arange(256) >= first).astype(np.int64) for first in (0xC0, 0xE0, 0xF0))
 
 
 def train_characters(docs: DataFrame, text: str = "text") -> ContextTrees:
@@ -46,20 +49,27 @@ def train_characters(docs: DataFrame, text: str = "text") -> ContextTrees:
     return train_trees(docs.select(F.lower(text).alias("text"), F.lit("all").alias("lang")))
 
 
+def _spelt(char: str) -> bytes:
+    """A character's bytes as the character model knows them, accents after their letters."""
+    return unicodedata.normalize("NFD", char).encode()
+
+
 class Restorer:
     """Viterbi decoding of disguised words."""
 
     def __init__(self, trees: ContextTrees):
         self.trees = trees
         self.read = lru_cache(maxsize=100_000)(self._read)
+        self.after = lru_cache(maxsize=20_000)(self._after)
+
+    def _after(self, context: bytes) -> np.ndarray:
+        """Bits of every next byte after three bytes."""
+        return self.trees.bits(np.arange(256, dtype=np.uint32) | np.uint32(int.from_bytes(context, "big") << 8))[:, 0]
 
     def _cost(self, context: bytes, char: str) -> float:
         total = 0.0
-        for byte in char.encode():
-            one = self.trees.first[context[-1]]
-            two = self.trees.older[one, context[-2]]
-            node = self.trees.older[two, context[-3]] or two or one or 1
-            total += float(self.trees.bits[0, node, byte])
+        for byte in _spelt(char):
+            total += float(self.after(context)[byte])
             context = context[1:] + bytes([byte])
         return total
 
@@ -79,23 +89,27 @@ class Restorer:
                     now, after = cost, context
                     for char in option:
                         now += self._cost(after, char)
-                        after = (after + char.encode())[-3:]
+                        after = (after + _spelt(char))[-3:]
                     if after not in best or now < best[after][0]:
                         best[after] = (now, text + option)
             paths = best
         return min((cost + self._cost(after, " "), text) for after, (cost, text) in paths.items())[1]
 
+    def _joined(self, spaced: re.Match) -> str:
+        """The reading of spaced characters; mostly digits and signs, they are no words."""
+        chars = spaced[0][::2]
+        return self.read(chars.lower(), True) if 2 * sum(map(str.isalpha, chars)) >= len(chars) else spaced[0]
+
     def restore(self, text: str) -> str:
         """The text with every disguised word replaced by its likeliest reading."""
-
-        text = _SPACED.sub(lambda m: self.read(m[0].lower()[::2], True), text)
+        text = _SPACED.sub(self._joined, text)
         out, at = [], 0
         while m := _MIXED.search(text, at):
             start = m.start()
             while start > at and _WORD.fullmatch(text, start - 1, start):
                 start -= 1
             end = _WORD.match(text, m.end()).end()
-            end = max(m.end(), start + len(text[start:end].rstrip("!|+")))
+            end = max(m.end(), start + len(text[start:end].rstrip("!")))
             out += [text[at:start], self.read(text[start:end].lower(), False)]
             at = end
         return "".join([*out, text[at:]])
@@ -116,17 +130,15 @@ def _suspects(texts: pa.Array) -> np.ndarray:
         seen = np.zeros(len(data), bool)
         seen[1:] = (letter[1:] & sign[:-1]) | (_ENDS[data[1:]] & letter[:-1])
         seen[2:] |= letter[2:] & (low[2:] == low[1:-1]) & (low[2:] == low[:-2])
+        for width in (2, 3, 4):  # repeated letters outside ASCII
+            back = 2 * width
+            seen[back:] |= (data[back:] >= 0x80) & (data[back:] == data[width:-width]) & (data[back:] == data[:-back])
         gap = _IS_GAP[data]
-        if len(data) > 8:  # a letter between gaps, twice in a row; letters outside ASCII take two bytes or more
-            alone = np.zeros(len(data), bool)
-            alone[1:-1] = letter[1:-1] & gap[:-2] & gap[2:]
-            wide = np.zeros(len(data), bool)
-            wide[1:-2] = (data[1:-2] >= 0xC0) & gap[:-3] & gap[3:]
-            either = alone | wide
-            seen[2:] |= either[2:] & either[:-2]
-            seen[3:] |= either[3:] & either[:-3]
-        # Letters of two bytes repeat every second byte.
-        seen[4:] |= (data[4:] >= 0x80) & (data[4:] == data[2:-2]) & (data[4:] == data[:-4])
+        starts = np.flatnonzero(gap[:-1]) + 1
+        ends = starts + _WIDTH[data[starts]]
+        alone = (letter | sign)[starts] & gap[np.minimum(ends, len(data) - 1)]
+        starts, ends = starts[alone], ends[alone]
+        seen[starts[1:][starts[1:] == ends[:-1] + 1]] = True  # two single characters in a row, each between gaps
         out[row + np.searchsorted(offsets, np.flatnonzero(seen), "right") - 1] = True
     return out
 
